@@ -9,8 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastra.plans import gold
+from cadastra.plans import activities, companies, gold, partners, quality, states, timeline, versions
 from cadastra.plans.registry import RawTables
+from cadastra.tables import (
+    ACTIVITY_CODES,
+    COUNTRIES,
+    MUNICIPALITIES,
+    QUALIFICATIONS,
+    STATUS_REASONS,
+)
 
 
 # Silver tables
@@ -74,3 +81,310 @@ def count_by_state(spark: SparkSession, root: str) -> DataFrame:
 def count_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return gold.count_by_municipality(t.valid_establishments(), t.silver_municipalities())
+
+
+# State reports
+
+def active_establishments_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.active_establishments_by_state(RawTables(spark, root).valid_establishments())
+
+
+def active_companies_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.active_companies_by_state(RawTables(spark, root).valid_establishments())
+
+
+def companies_in_operation(spark: SparkSession, root: str) -> DataFrame:
+    return states.companies_in_operation(RawTables(spark, root).valid_establishments())
+
+
+def top_activities_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return states.top_activities_by_state(t.valid_establishments(), t.silver_activities())
+
+
+def municipality_rank_in_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return states.municipality_rank_in_state(t.valid_establishments(), t.silver_municipalities())
+
+
+def status_by_state_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return states.status_by_state_pivot(RawTables(spark, root).valid_establishments())
+
+
+def establishments_cube_state_status(spark: SparkSession, root: str) -> DataFrame:
+    return states.establishments_cube_state_status(RawTables(spark, root).valid_establishments())
+
+
+def activity_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.activity_share_by_state(RawTables(spark, root).valid_establishments())
+
+
+def state_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return states.state_concentration(RawTables(spark, root).valid_establishments())
+
+
+def contact_quality_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.contact_quality_by_state(RawTables(spark, root).valid_establishments())
+
+
+def special_status_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.special_status_by_state(RawTables(spark, root).valid_establishments())
+
+
+def approx_distinct_companies_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.approx_distinct_companies_by_state(RawTables(spark, root).valid_establishments())
+
+
+def age_quantiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return states.age_quantiles_by_state(RawTables(spark, root).valid_establishments())
+
+
+# Activities
+
+def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return activities.secondary_activity_counts(t.valid_establishments(), t.silver_activities())
+
+
+def activity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return activities.activity_pairs(RawTables(spark, root).valid_establishments())
+
+
+def active_companies_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return activities.active_companies_by_activity(t.valid_establishments(), t.silver_activities())
+
+
+def openings_by_activity_year(spark: SparkSession, root: str) -> DataFrame:
+    return activities.openings_by_activity_year(RawTables(spark, root).valid_establishments())
+
+
+def lifetime_of_closed_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activities.lifetime_of_closed_by_activity(RawTables(spark, root).valid_establishments())
+
+
+# Time series
+
+def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.closures_by_month(RawTables(spark, root).valid_establishments())
+
+
+def net_openings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.net_openings_by_month(RawTables(spark, root).valid_establishments())
+
+
+def cumulative_openings_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.cumulative_openings_by_state(RawTables(spark, root).valid_establishments())
+
+
+def openings_growth_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.openings_growth_by_state(RawTables(spark, root).valid_establishments())
+
+
+def rolling_openings_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.rolling_openings_by_municipality(RawTables(spark, root).valid_establishments())
+
+
+def opening_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.opening_seasonality(RawTables(spark, root).valid_establishments())
+
+
+def cohort_survival_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.cohort_survival_by_state(RawTables(spark, root).valid_establishments())
+
+
+def suspect_dates(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.suspect_dates(RawTables(spark, root).valid_establishments())
+
+
+# Companies
+
+def company_footprint(spark: SparkSession, root: str) -> DataFrame:
+    return companies.company_footprint(RawTables(spark, root).valid_establishments())
+
+
+def largest_chains(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return companies.largest_chains(t.valid_establishments(), t.silver_companies())
+
+
+def companies_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return companies.companies_by_legal_nature(t.silver_companies(), t.silver_legal_natures())
+
+
+def capital_by_size_class(spark: SparkSession, root: str) -> DataFrame:
+    return companies.capital_by_size_class(RawTables(spark, root).silver_companies())
+
+
+def capital_quantiles_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
+    return companies.capital_quantiles_by_legal_nature(RawTables(spark, root).silver_companies())
+
+
+def company_size_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return companies.company_size_by_state(t.silver_companies(), t.valid_establishments())
+
+
+def individual_entrepreneurs_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return companies.individual_entrepreneurs_by_state(t.silver_companies(), t.valid_establishments())
+
+
+def capital_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return companies.capital_by_state(t.silver_companies(), t.valid_establishments())
+
+
+def closed_companies(spark: SparkSession, root: str) -> DataFrame:
+    return companies.closed_companies(RawTables(spark, root).valid_establishments())
+
+
+def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
+    return companies.similar_company_names(RawTables(spark, root).silver_companies())
+
+
+def email_domains(spark: SparkSession, root: str) -> DataFrame:
+    return companies.email_domains(RawTables(spark, root).valid_establishments())
+
+
+# Partners
+
+def partners_per_company(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return partners.partners_per_company(t.silver_companies(), t.silver_partners())
+
+
+def partners_by_role(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return partners.partners_by_role(t.silver_partners(), t.silver_roles())
+
+
+def serial_partners(spark: SparkSession, root: str) -> DataFrame:
+    return partners.serial_partners(RawTables(spark, root).silver_partners())
+
+
+def partner_age_bands_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return partners.partner_age_bands_by_state(t.silver_partners(), t.valid_establishments())
+
+
+def partner_entries_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return partners.partner_entries_by_year(RawTables(spark, root).silver_partners())
+
+
+def foreign_partners_by_country(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return partners.foreign_partners_by_country(t.silver_partners(), t.silver_countries())
+
+
+def corporate_holders(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return partners.corporate_holders(t.silver_partners(), t.valid_establishments())
+
+
+def company_groups(spark: SparkSession, root: str) -> DataFrame:
+    return partners.company_groups(spark, RawTables(spark, root).silver_partners())
+
+
+def ownership_chains(spark: SparkSession, root: str) -> DataFrame:
+    return partners.ownership_chains(spark, RawTables(spark, root).silver_partners())
+
+
+# Data quality
+
+def establishment_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.establishment_rejection_counts(RawTables(spark, root).establishments())
+
+
+def quarantine_rejected_establishments(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quarantine_rejected_establishments(RawTables(spark, root).establishments())
+
+
+def company_rejection_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.company_rejection_counts(RawTables(spark, root).companies())
+
+
+def check_digit_errors(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_digit_errors(RawTables(spark, root).establishments())
+
+
+def repeated_establishment_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_establishment_keys(RawTables(spark, root).establishments())
+
+
+def orphan_municipality_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.orphan_codes(t.valid_establishments(), t.raw_spec(MUNICIPALITIES), "cod_municipio")
+
+
+def orphan_activity_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.orphan_codes(t.valid_establishments(), t.raw_spec(ACTIVITY_CODES), "cod_cnaes")
+
+
+def establishments_without_company(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.establishments_without_company(t.valid_establishments(), t.silver_companies())
+
+
+def companies_without_establishment(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.companies_without_establishment(t.silver_companies(), t.establishments())
+
+
+def municipality_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.municipality_name_collisions(RawTables(spark, root).silver_municipalities())
+
+
+def foreign_establishments_by_country(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.foreign_establishments_by_country(t.establishments(), t.silver_countries())
+
+
+def status_reason_distribution(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.status_reason_distribution(t.valid_establishments(), t.silver_reasons())
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return quality.layer_row_counts([
+        ("establishments", t.establishments(), t.valid_establishments()),
+        ("companies", t.companies(), t.silver_companies()),
+        ("municipalities", t.raw_spec(MUNICIPALITIES), t.silver_municipalities()),
+        ("activity_codes", t.raw_spec(ACTIVITY_CODES), t.silver_activities()),
+        ("status_reasons", t.raw_spec(STATUS_REASONS), t.silver_reasons()),
+        ("countries", t.raw_spec(COUNTRIES), t.silver_countries()),
+        ("qualifications", t.raw_spec(QUALIFICATIONS), t.silver_roles()),
+    ])
+
+
+# Versions across extracts
+
+def latest_establishment_version(spark: SparkSession, root: str) -> DataFrame:
+    return versions.latest_version(RawTables(spark, root).validated_establishments())
+
+
+def upsert_establishment_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return versions.merge_updates(t.validated_establishments(), t.validated_updates())
+
+
+def status_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return versions.status_changes(t.validated_establishments(), t.validated_updates())
+
+
+def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return versions.status_transition_matrix(status_changes(spark, root))
+
+
+def new_establishments_in_update(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return versions.new_establishments_in_update(t.establishments(), t.validated_updates())
+
+
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return versions.status_history(t.validated_establishments(), t.validated_updates())

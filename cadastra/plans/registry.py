@@ -62,6 +62,12 @@ class RawTables:
     def valid_updates(self) -> DataFrame:
         return silver.clean_establishments(self.updates())
 
+    def validated_establishments(self) -> DataFrame:
+        return silver.validate_establishments(self.establishments())
+
+    def validated_updates(self) -> DataFrame:
+        return silver.validate_establishments(self.updates())
+
     def silver_companies(self) -> DataFrame:
         return silver.clean_companies(self.companies())
 

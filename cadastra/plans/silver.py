@@ -63,6 +63,14 @@ def type_establishments(named: DataFrame) -> DataFrame:
     })
 
 
+def validate_establishments(raw: DataFrame) -> DataFrame:
+    """Raw establishments passing every rule, columns named but still text.
+
+    Jobs that choose between versions of a row order on this raw text.
+    """
+    return apply_rules(name_columns(raw, ESTABLISHMENT_COLUMNS), establishment_rules())
+
+
 def clean_establishments(raw: DataFrame) -> DataFrame:
     """Silver establishments: one row per raw row passing every rule.
 
@@ -70,8 +78,7 @@ def clean_establishments(raw: DataFrame) -> DataFrame:
     a single filter and projection over the scan; null checks reach the
     Parquet reader.
     """
-    named = name_columns(raw, ESTABLISHMENT_COLUMNS)
-    return type_establishments(apply_rules(named, establishment_rules()))
+    return type_establishments(validate_establishments(raw))
 
 
 def company_rules() -> list[Rule]:
