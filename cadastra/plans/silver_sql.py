@@ -14,7 +14,19 @@ def _date(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END"
 
 
-VALID_ESTABLISHMENTS_SQL = f"""
+ESTABLISHMENT_RULES_SQL = f"""
+regexp_full_match(st_cadastral, '[0-9]{{2}}')
+  AND dt_inicio IS NOT NULL AND cod_cnaes IS NOT NULL AND cod_municipio IS NOT NULL
+  AND upper(uf) IN ({_STATE_LIST})
+  AND year({_date('dt_st_cadastral')}) >= 1900
+  AND year({_date('dt_inicio')}) >= 1900
+"""
+
+# Validated raw text of ``{source}``, columns untouched.
+VALIDATED_ESTABLISHMENTS_SQL = f"SELECT * FROM {{source}} WHERE {ESTABLISHMENT_RULES_SQL}"
+
+# Typing of validated rows held in ``{source}``.
+TYPED_ESTABLISHMENTS_SQL = f"""
 SELECT cnpj, cnpj_ordem, cnpj_verificador, identificador_mtz_fil, nome,
        CAST(st_cadastral AS INTEGER) AS st_cadastral,
        {_date('dt_st_cadastral')} AS dt_st_cadastral,
@@ -24,15 +36,20 @@ SELECT cnpj, cnpj_ordem, cnpj_verificador, identificador_mtz_fil, nome,
        uf, cod_municipio, ddd1, telefone1, ddd2, telefone2, ddd_fax, fax, email, st_especial,
        {_date('dt_st_especial')} AS dt_st_especial
 FROM {{source}}
-WHERE regexp_full_match(st_cadastral, '[0-9]{{2}}')
-  AND dt_inicio IS NOT NULL AND cod_cnaes IS NOT NULL AND cod_municipio IS NOT NULL
-  AND upper(uf) IN ({_STATE_LIST})
-  AND year({_date('dt_st_cadastral')}) >= 1900
-  AND year({_date('dt_inicio')}) >= 1900
 """
 
+VALID_ESTABLISHMENTS_SQL = TYPED_ESTABLISHMENTS_SQL.replace(
+    "{source}", "(" + VALIDATED_ESTABLISHMENTS_SQL + ")")
+
 VALID = VALID_ESTABLISHMENTS_SQL.replace("{source}", "establishments")
 VALID_UPDATES = VALID_ESTABLISHMENTS_SQL.replace("{source}", "establishment_updates")
+VALIDATED = VALIDATED_ESTABLISHMENTS_SQL.replace("{source}", "establishments")
+VALIDATED_UPDATES = VALIDATED_ESTABLISHMENTS_SQL.replace("{source}", "establishment_updates")
+
+
+def typed(source_sql: str) -> str:
+    """Type validated raw establishment rows produced by ``source_sql``."""
+    return TYPED_ESTABLISHMENTS_SQL.replace("{source}", "(" + source_sql + ")")
 
 SILVER_COMPANIES_SQL = """
 SELECT cnpj, razao_social, cod_natureza_juridica, cod_qualificacao,
