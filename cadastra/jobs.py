@@ -9,8 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastra.plans import activities, companies, gold, partners, quality, states, timeline, versions
+from cadastra.plans import (
+    activities,
+    companies,
+    gold,
+    layers,
+    model,
+    partners,
+    quality,
+    states,
+    timeline,
+    versions,
+)
 from cadastra.plans.registry import RawTables
+from cadastra.sources.layers import LayerStore
+from cadastra.sources.work import work_folder
 from cadastra.tables import (
     ACTIVITY_CODES,
     COUNTRIES,
@@ -388,3 +401,29 @@ def new_establishments_in_update(spark: SparkSession, root: str) -> DataFrame:
 def status_history(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return versions.status_history(t.validated_establishments(), t.validated_updates())
+
+
+# Jobs that write tables
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five marts from the silver views into a fresh folder and
+    return (mart, rows, total) read back from the written files."""
+    t = RawTables(spark, root)
+    store = LayerStore(work_folder(spark, "refresh_gold"))
+    gold.publish_marts(spark, t.valid_establishments(), t.silver_municipalities(), t.silver_activities(),
+                       store.path(layers.GOLD, ""))
+    return layers.read_gold_summary(spark, store)
+
+
+def write_establishments_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver establishments partitioned by ``uf`` into a fresh folder
+    and return (uf, rows) read back from it."""
+    est = RawTables(spark, root).valid_establishments()
+    return layers.write_establishments_by_state(spark, est, work_folder(spark, "establishments_by_state"))
+
+
+def closure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the closure-risk model and score every active establishment."""
+    est = RawTables(spark, root).valid_establishments()
+    trained = model.train_closure_model(est)
+    return model.score_active(trained.model, est)

@@ -30,3 +30,16 @@ SELECT v.uf, v.cod_municipio, m.descricao AS municipio, count(*) AS Total_estabe
 FROM ({VALID}) v JOIN ({SILVER_MUNICIPALITIES_SQL}) m ON v.cod_municipio = m.cod_municipio
 GROUP BY 1, 2, 3
 """
+
+# (mart, rows, total) of the five published marts.
+REFRESH_GOLD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, count(*) AS rows, coalesce(sum({count}), 0)::BIGINT AS total FROM ({sql})"
+    for name, count, sql in (
+        ("estabelecimentos_por_st_cadastral", "Total", COUNT_BY_STATUS_SQL),
+        ("novos_estabelecimentos_por_periodo", "Total", OPENINGS_BY_MONTH_SQL),
+        ("principais_atividades_economicas", "Total", COUNT_BY_ACTIVITY_SQL),
+        ("estabelecimentos_por_estado", "Total", COUNT_BY_STATE_SQL),
+        ("estabelecimentos_por_municipio", "Total_estabelecimentos", COUNT_BY_MUNICIPALITY_SQL),
+    ))
+
+WRITE_ESTABLISHMENTS_BY_STATE_SQL = f"SELECT uf, count(*) AS rows FROM ({VALID}) GROUP BY uf"

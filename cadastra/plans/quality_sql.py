@@ -2,10 +2,12 @@
 
 from cadastra.functions.codes import FIRST_DIGIT_WEIGHTS, SECOND_DIGIT_WEIGHTS
 from cadastra.plans.silver_sql import (
+    SILVER_ACTIVITIES_SQL,
     SILVER_COMPANIES_SQL,
     SILVER_COUNTRIES_SQL,
     SILVER_MUNICIPALITIES_SQL,
     SILVER_REASONS_SQL,
+    SILVER_ROLES_SQL,
     VALID,
     _STATE_LIST,
     _date,
@@ -132,3 +134,17 @@ FROM (SELECT st_cadastral, cod_motivo, count(*) AS establishments FROM ({VALID})
       WHERE st_cadastral <> 2 GROUP BY 1, 2) g
 LEFT JOIN ({SILVER_REASONS_SQL}) r ON g.cod_motivo = r.cod_motivo
 """
+
+LAYER_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", (SELECT count(*) FROM {name}) AS raw_rows, "
+    f"(SELECT count(*) FROM ({silver})) AS silver_rows, "
+    f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM ({silver})) AS dropped"
+    for name, silver in (
+        ("establishments", VALID),
+        ("companies", SILVER_COMPANIES_SQL),
+        ("municipalities", SILVER_MUNICIPALITIES_SQL),
+        ("activity_codes", SILVER_ACTIVITIES_SQL),
+        ("status_reasons", SILVER_REASONS_SQL),
+        ("countries", SILVER_COUNTRIES_SQL),
+        ("qualifications", SILVER_ROLES_SQL),
+    ))
