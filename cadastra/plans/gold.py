@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import month_label, status_description
@@ -94,20 +94,22 @@ MARTS = (
 def publish_marts(spark, est: DataFrame, municipalities: DataFrame, activities: DataFrame,
                   gold_root: str) -> DataFrame:
     """Write the five marts under ``gold_root``, each as one sorted file that
-    replaces its earlier version, and return (mart, rows, total) per mart.
+    replaces its earlier version, and return (mart, rows, total) per mart,
+    read back from the small written files.
 
-    Rows and totals are observed while writing, so no mart is read twice.
     A rerun rewrites all five, so after a stop the marts again come from one
     run.
     """
-    results = []
+    summaries = []
     for mart in MARTS:
-        seen = Observation(mart.name)
-        df = mart.build(est, municipalities, activities).observe(
-            seen, F.count(F.lit(1)).alias("rows"), F.sum(mart.count).alias("total"))
-        write_single_sorted_file(df, f"{gold_root.rstrip('/')}/{mart.name}", mart.order())
-        metrics = seen.get
-        total = metrics["total"] if metrics["total"] is not None else 0
-        log.info("gold %s: %d rows, total %d", mart.name, metrics["rows"], total)
-        results.append((mart.name, int(metrics["rows"]), int(total)))
-    return spark.createDataFrame(results, "mart string, rows bigint, total bigint")
+        path = f"{gold_root.rstrip('/')}/{mart.name}"
+        write_single_sorted_file(mart.build(est, municipalities, activities), path, mart.order())
+        summaries.append(spark.read.parquet(path).agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(mart.count), F.lit(0)).cast("bigint").alias("total"),
+        ).select(F.lit(mart.name).alias("mart"), "rows", "total"))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    for r in out.collect():
+        log.info("gold %s: %d rows, total %d", r["mart"], r["rows"], r["total"])
+    return out

@@ -1,8 +1,8 @@
 """The layer jobs: raw text to bronze, bronze to silver, silver to gold.
 
 Every job replaces whole tables and returns a small DataFrame describing what
-it wrote.  Row counts are observed while writing, so no table is read twice
-for its log line.
+it wrote.  Row counts for the log come from the written Parquet files' footers,
+so no table is scanned twice.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.plans import gold, silver
@@ -34,10 +34,10 @@ log = logging.getLogger(__name__)
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 
-def _counted_write(df: DataFrame, path: str, name: str, **options) -> int:
-    seen = Observation(name)
-    overwrite_parquet(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, **options)
-    return int(seen.get["rows"])
+def _counted_write(spark: SparkSession, df: DataFrame, path: str, **options) -> int:
+    """Write ``df`` over ``path`` and return its row count from the file footers."""
+    overwrite_parquet(df, path, **options)
+    return spark.read.parquet(path).count()
 
 
 def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
@@ -51,7 +51,7 @@ def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
     """
     for spec in tables:
         raw = read_raw_text(spark, source_folder, spec)
-        rows = _counted_write(raw, store.path(BRONZE, spec.name), f"bronze_{spec.name}")
+        rows = _counted_write(spark, raw, store.path(BRONZE, spec.name))
         log.info("bronze %s: %d rows", spec.name, rows)
     return table_row_counts(spark, store, BRONZE, [spec.name for spec in tables])
 
@@ -93,7 +93,7 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
         options = {}
         if spec is ESTABLISHMENTS and cluster_establishments_by_state:
             options["cluster_by"] = ["uf"]
-        c = silver.write_counted(store.read(spark, BRONZE, spec.name), clean,
+        c = silver.write_counted(spark, store.path(BRONZE, spec.name), clean,
                                  store.path(SILVER, spec.name), spec.name, **options)
         counts.append((c["table"], c["input_rows"], c["output_rows"]))
     return spark.createDataFrame(counts, "table string, input_rows bigint, output_rows bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import compact_date, decimal_comma_number, fixed_digits, fold_accents
@@ -129,15 +129,17 @@ def clean_partners(raw: DataFrame) -> DataFrame:
     })
 
 
-def write_counted(source: DataFrame, cleaned_from, path: str, name: str, **write_options) -> dict:
-    """Write ``cleaned_from(source)`` over ``path``, counting input and output
-    rows in the same pass with observations, and log the counts."""
+def write_counted(spark, source_path: str, cleaned_from, path: str, name: str, **write_options) -> dict:
+    """Write ``cleaned_from`` of the Parquet table at ``source_path`` over
+    ``path`` and log input and output row counts.
+
+    Both counts come from Parquet file footers of the input and the written
+    table, so neither needs another pass over the rows.
+    """
     from cadastra.sources.parquet import overwrite_parquet
 
-    seen_in, seen_out = Observation(f"{name}_in"), Observation(f"{name}_out")
-    counted_in = source.observe(seen_in, F.count(F.lit(1)).alias("rows"))
-    out = cleaned_from(counted_in).observe(seen_out, F.count(F.lit(1)).alias("rows"))
-    overwrite_parquet(out, path, **write_options)
-    counts = {"table": name, "input_rows": seen_in.get["rows"], "output_rows": seen_out.get["rows"]}
+    overwrite_parquet(cleaned_from(spark.read.parquet(source_path)), path, **write_options)
+    counts = {"table": name, "input_rows": spark.read.parquet(source_path).count(),
+              "output_rows": spark.read.parquet(path).count()}
     log.info("silver %s: %d rows in, %d rows out", name, counts["input_rows"], counts["output_rows"])
     return counts

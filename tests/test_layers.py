@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadastra.plans import gold, layers
+from plan_text import plan_text
 from cadastra.plans.registry import RawTables
 from cadastra.sources.layers import LayerStore
 from cadastra.tables import RAW_TABLES
@@ -104,8 +105,8 @@ def test_write_by_state_round_trip(spark, sf001, tmp_path):
     assert back.columns == est.columns
     assert back.exceptAll(est).count() == 0 and est.exceptAll(back).count() == 0
     one = back.where(F.col("uf") == "SP")
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(uf" in plan
+    plan = plan_text(one)
+    assert "PartitionFilters: [isnotnull(uf" in plan and "(uf#" in plan
     # Overwrite replaces every earlier partition.
     layers.write_establishments_by_state(spark, est.where(F.col("uf") == "SP"), path)
     assert [d for d in os.listdir(path) if d.startswith("uf=")] == ["uf=SP"]
