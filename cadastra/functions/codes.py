@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,22 +26,26 @@ def status_description(c: Column | str, descriptions: dict[int, str] | None = No
     return expr.otherwise(F.lit(otherwise))
 
 
-def _mod11_digit(digits: list[Column], weights: tuple[int, ...]) -> Column:
-    total = reduce(lambda a, b: a + b, [d * F.lit(w) for d, w in zip(digits, weights)])
-    r = F.pmod(total, F.lit(11))
-    return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
+def _mod11_digit(digits: Column, weights: tuple[int, ...]) -> Column:
+    """0 when the weighted digit sum leaves a remainder below 2 modulo 11,
+    else 11 minus the remainder, written as ((11 - r) mod 11) mod 10."""
+    products = F.zip_with(digits, F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w)
+    total = F.aggregate(products, F.lit(0), lambda acc, x: acc + x)
+    return F.pmod(F.pmod(F.lit(11) - F.pmod(total, F.lit(11)), F.lit(11)), F.lit(10))
 
 
 def check_digits(root: Column | str, number: Column | str) -> Column:
     """The two check digits of an 8-digit root and 4-digit establishment number.
 
-    NULL unless both parts are exactly 8 and 4 ASCII digits.
+    NULL unless both parts are exactly 8 and 4 ASCII digits.  The digits are
+    an array and the weighted sums array folds, which keeps the expression
+    small wherever the optimizer copies it (a filter on the result is pushed
+    below the projection that computes it).
     """
     r = F.col(root) if isinstance(root, str) else root
     n = F.col(number) if isinstance(number, str) else number
-    base = F.concat(r, n)
-    digits = [F.substring(base, i + 1, 1).try_cast("int") for i in range(12)]
-    first = _mod11_digit(digits, FIRST_DIGIT_WEIGHTS)
-    second = _mod11_digit(digits + [first], SECOND_DIGIT_WEIGHTS)
     valid = fixed_digits(r, 8) & fixed_digits(n, 4)
+    digits = F.transform(F.split(F.concat(r, n), ""), lambda c: F.ascii(c) - F.lit(48))
+    first = _mod11_digit(digits, FIRST_DIGIT_WEIGHTS)
+    second = _mod11_digit(F.concat(digits, F.array(first)), SECOND_DIGIT_WEIGHTS)
     return F.when(valid, F.concat(first.cast("string"), second.cast("string")))

@@ -83,11 +83,12 @@ def rule_counts(df: DataFrame, rules: Sequence[Rule], kept_label: str = "kept")
     Every rule gets a row, zero included: the counts are a single partial and
     final aggregation of conditional sums, so no label can go missing.
     """
-    first = first_failed_rule(rules)
     labels = [r.name for r in rules] + [kept_label]
-    sums = [F.sum(F.when(first == F.lit(r.name), 1).otherwise(0)).alias(r.name) for r in rules]
-    sums.append(F.sum(F.when(first.isNull(), 1).otherwise(0)).alias(kept_label))
-    totals = df.agg(*sums)
+    # The rule chain is evaluated once per row in a projection; the counters
+    # then compare a short string.
+    tagged = df.select(F.coalesce(first_failed_rule(rules), F.lit(kept_label)).alias("__rule"))
+    sums = [F.sum(F.when(F.col("__rule") == F.lit(name), 1).otherwise(0)).alias(name) for name in labels]
+    totals = tagged.agg(*sums)
     stack = ", ".join(f"'{name}', `{name}`" for name in labels)
     return totals.selectExpr(f"stack({len(labels)}, {stack}) as (rule, rows)").select(
         "rule", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))

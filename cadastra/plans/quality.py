@@ -63,13 +63,11 @@ def company_rejection_counts(raw: DataFrame) -> DataFrame:
 def check_digit_errors(raw: DataFrame) -> DataFrame:
     """Establishment numbers whose check digits break the modulo-11 rule or
     whose parts are not 8, 4 and 2 digits, with the expected digits."""
-    named = name_columns(raw, ESTABLISHMENT_COLUMNS).select(*ESTABLISHMENT_KEY)
+    keys = name_columns(raw, ESTABLISHMENT_COLUMNS).groupBy(*ESTABLISHMENT_KEY).agg(
+        F.count(F.lit(1)).alias("rows"))
     expected = check_digits("cnpj", "cnpj_ordem")
-    ok = (fixed_digits("cnpj", 8) & fixed_digits("cnpj_ordem", 4) & fixed_digits("cnpj_verificador", 2)
-          & (F.col("cnpj_verificador") == expected))
-    bad = named.where(~F.coalesce(ok, F.lit(False)))
-    return bad.groupBy(*ESTABLISHMENT_KEY).agg(F.count(F.lit(1)).alias("rows")).select(
-        *ESTABLISHMENT_KEY, expected.alias("expected"), "rows")
+    ok = fixed_digits("cnpj_verificador", 2) & (F.col("cnpj_verificador") == expected)
+    return keys.where(~F.coalesce(ok, F.lit(False))).select(*ESTABLISHMENT_KEY, expected.alias("expected"), "rows")
 
 
 def repeated_establishment_keys(raw: DataFrame) -> DataFrame:
