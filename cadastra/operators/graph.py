@@ -33,6 +33,21 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and sum of row hashes: one pass with map-side partial sums."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Exact set equality of two distinct edge sets.  Differing fingerprints
+    prove a change cheaply; only equal ones are confirmed row by row."""
+    if _fingerprint(a) != _fingerprint(b):
+        return False
+    return a.exceptAll(b).limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -63,7 +78,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
                  .where(F.col("src") != F.col("m"))
                  .select("src", F.col("m").alias("dst")))
         new_e = _undirected(small).checkpoint()
-        changed = new_e.exceptAll(e).limit(1).count() + e.exceptAll(new_e).limit(1).count()
+        changed = not _same_edges(new_e, e)
         e = new_e
         log.info("connected components: round %d, changed=%s", round_no + 1, bool(changed))
         if not changed:

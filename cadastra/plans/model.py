@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import state_of
+from cadastra.operators.graph import require_checkpoint_dir
 from cadastra.tables import ESTABLISHMENT_KEY, STATUS_ACTIVE, STATUS_CLOSED
 
 EXTRACT_DATE = "2026-11-30"
@@ -110,9 +111,14 @@ def train_closure_model(est: DataFrame, holdout_pct: int = 20, reg_params=REG_PA
     The regularisation strength is chosen by log loss on a validation part
     of the training rows, so features without signal are shrunk towards the
     base rate instead of fitting noise; the chosen setting is then refitted
-    on all training rows.  Evaluation uses DataFrame aggregations only.
+    on all training rows.  Evaluation uses DataFrame aggregations only.  The
+    labelled features are checkpointed once in the session's checkpoint
+    folder, which must be set.
     """
-    labelled = closure_features(est).where(F.col("label").isNotNull())
+    require_checkpoint_dir(est.sparkSession)
+    # Every fit passes over the features several times; a reliable checkpoint
+    # keeps those passes from re-validating the raw rows.
+    labelled = closure_features(est).where(F.col("label").isNotNull()).checkpoint()
     train = labelled.where(~_holdout(holdout_pct))
     test = labelled.where(_holdout(holdout_pct))
     bucket = F.pmod(F.xxhash64(*ESTABLISHMENT_KEY, F.lit("validation")), F.lit(100))

@@ -110,34 +110,28 @@ def corporate_holders(partners: DataFrame, est: DataFrame, top: int = 100) -> Da
     return ranked.select("rank", "holder", "companies", "active_companies")
 
 
-# Node ids of the partner graph: company roots sort before identity nodes, so
-# a component's smallest id is always a company root.
-_COMPANY, _IDENTITY = "0", "1"
-
-
 def company_groups(spark: SparkSession, partners: DataFrame) -> DataFrame:
     """Companies grouped into networks joined by shared partners or stakes.
 
-    Shared partners become edges between each company and an identity node,
-    never between all pairs of companies sharing a partner, so a partner in
-    thousands of companies adds as many edges, not their square.  Stakes link
-    a company to the root of a partner company when that root is itself a
-    company of the partner table.
+    A shared partner links each of its companies to the smallest of them: a
+    star per partner identity, so a partner in thousands of companies adds
+    as many edges, never their square.  Stakes link a company to the root of
+    a partner company when that root is itself a company of the partner
+    table.  The components of these links are the groups; a group's id is
+    its smallest root.
     """
-    nodes = partners.select("cnpj").distinct()
-    ident = with_identity(partners).select(
-        F.concat(F.lit(_COMPANY), "cnpj").alias("src"),
-        F.concat(F.lit(_IDENTITY), F.to_json(F.array("partner_doc", "partner_name"))).alias("dst"))
-    stakes = corporate_links(partners).join(nodes.withColumnRenamed("cnpj", "holder_root"), "holder_root", "left_semi")
-    stake_edges = stakes.select(F.concat(F.lit(_COMPANY), "cnpj").alias("src"),
-                                F.concat(F.lit(_COMPANY), "holder_root").alias("dst"))
-    all_nodes = nodes.select(F.concat(F.lit(_COMPANY), "cnpj").alias("id")).unionByName(
-        ident.select(F.col("dst").alias("id")))
-    labels = connected_components(spark, all_nodes, ident.unionByName(stake_edges))
-    companies = labels.where(F.col("id").startswith(_COMPANY)).select(
-        F.expr("substring(id, 2)").alias("cnpj"), F.expr("substring(component, 2)").alias("group_id"))
-    sizes = companies.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return companies.join(sizes, "group_id").select("cnpj", "group_id", "group_size")
+    nodes = partners.select(F.col("cnpj").alias("id")).distinct()
+    seats = with_identity(partners).select("cnpj", "partner_doc", "partner_name").distinct()
+    hubs = seats.groupBy("partner_doc", "partner_name").agg(F.min("cnpj").alias("hub"))
+    shared = seats.join(hubs, ["partner_doc", "partner_name"]).select(
+        F.col("cnpj").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
+    stakes = corporate_links(partners).join(nodes.withColumnRenamed("id", "holder_root"), "holder_root",
+                                            "left_semi")
+    edges = shared.unionByName(stakes.select(F.col("cnpj").alias("src"), F.col("holder_root").alias("dst")))
+    labels = connected_components(spark, nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("cnpj"), F.col("component").alias("group_id"), "group_size")
 
 
 def ownership_chains(spark: SparkSession, partners: DataFrame) -> DataFrame:
