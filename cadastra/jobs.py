@@ -427,3 +427,10 @@ def closure_risk_model(spark: SparkSession, root: str) -> DataFrame:
     est = RawTables(spark, root).valid_establishments()
     trained = model.train_closure_model(est)
     return model.score_active(trained.model, est)
+
+
+def upsert_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keys inserted and replaced, and update rows ignored, by the merge of
+    the later extract into the base."""
+    t = RawTables(spark, root)
+    return versions.merge_outcome_counts(t.validated_establishments(), t.validated_updates())

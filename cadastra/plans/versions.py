@@ -51,7 +51,7 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
 def merge_outcome_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
     """How a merge treats the update rows: keys inserted (absent from the
     base), keys replaced (an update row won over the base) and update rows
-    ignored (they lost)."""
+    ignored (stale, or beaten by another row of their key)."""
     ranked = _tagged(base, updates).withColumn(
         "rn", F.row_number().over(Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(
             *_latest_first([F.col(_SOURCE).desc()]))))

@@ -61,3 +61,18 @@ SELECT * EXCLUDE (rn, src) FROM (
   SELECT *, row_number() OVER (PARTITION BY {_KEY}, dt_st_cadastral ORDER BY src DESC, {_REST}) AS rn
   FROM ({_TAGGED})) WHERE rn = 1''')})
 """
+
+UPSERT_OUTCOME_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT {_KEY}, src, row_number() OVER (
+      PARTITION BY {_KEY} ORDER BY dt_st_cadastral DESC, src DESC, {_REST}) AS rn
+  FROM ({_TAGGED})),
+k AS (
+  SELECT {_KEY}, bool_or(src = 0) AS in_base, bool_or(rn = 1 AND src = 1) AS update_won,
+         count(*) FILTER (WHERE rn > 1 AND src = 1) AS lost
+  FROM r GROUP BY {_KEY})
+SELECT count(*) FILTER (WHERE NOT in_base AND update_won) AS inserted,
+       count(*) FILTER (WHERE in_base AND update_won) AS replaced,
+       sum(lost)::BIGINT AS ignored
+FROM k
+"""

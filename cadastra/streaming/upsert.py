@@ -11,7 +11,9 @@ matter, a replayed batch changes nothing, and stale rows never win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,8 @@ from cadastra.operators.graph import require_checkpoint_dir
 from cadastra.plans.silver import type_establishments, validate_establishments
 from cadastra.tables import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY
 
+log = logging.getLogger(__name__)
+
 SOURCE, BUCKET = "source", "bucket"
 BASE, UPDATE = 0, 1
 DEFAULT_BUCKETS = 64
@@ -69,6 +73,34 @@ def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     _write_buckets(merged, state_path)
 
 
+def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str,
+                   buckets: int = DEFAULT_BUCKETS) -> dict:
+    """Merge a whole later extract into the state in one batch and log how
+    many keys it inserts and replaces and how many update rows it ignores.
+
+    The counts are taken against the state before the merge; rerunning the
+    same extract then replaces nothing and ignores every row, and leaves the
+    table as it was.
+    """
+    rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
+            .withColumn(BUCKET, _bucket(buckets)))
+    current = spark.read.parquet(state_path).withColumn("__stored", F.lit(True))
+    ranked = current.unionByName(rows.withColumn("__stored", F.lit(False))).withColumn(
+        "__rn", F.row_number().over(Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(*_winner_order())))
+    per_key = ranked.groupBy(*ESTABLISHMENT_KEY).agg(
+        F.max("__stored").alias("stored"),
+        F.max((F.col("__rn") == 1) & ~F.col("__stored")).alias("won"),
+        F.sum(F.when((F.col("__rn") > 1) & ~F.col("__stored"), 1).otherwise(0)).alias("lost"))
+    c = per_key.agg(
+        F.sum(F.when(~F.col("stored") & F.col("won"), 1).otherwise(0)).alias("inserted"),
+        F.sum(F.when(F.col("stored") & F.col("won"), 1).otherwise(0)).alias("replaced"),
+        F.sum("lost").alias("ignored")).first()
+    counts = {k: int(c[k] or 0) for k in ("inserted", "replaced", "ignored")}
+    merge_batch(spark, raw_updates, state_path, buckets)
+    log.info("upsert: %(inserted)d inserted, %(replaced)d replaced, %(ignored)d ignored", counts)
+    return counts
+
+
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The merged silver establishments, typed and in source column order."""
     state = spark.read.parquet(state_path)

@@ -80,3 +80,19 @@ def test_streaming_upsert_matches_batch_merge(spark, sf001, scratch_dir):
     # Replaying a batch, as after a crash before its commit, changes nothing.
     merge_batch(spark, upd, state, buckets=8)
     assert _same(read_state(spark, state), expected)
+
+
+def test_batch_upsert_counts_and_rerun_is_a_no_op(spark, sf001, scratch_dir):
+    from cadastra.streaming.upsert import upsert_extract
+    t = RawTables(spark, sf001)
+    base, upd = t.validated_establishments(), t.updates()
+    state = os.path.join(scratch_dir, "state")
+    initialise_state(base, state, buckets=4)
+    first = upsert_extract(spark, upd, state, buckets=4)
+    expected_counts = versions.merge_outcome_counts(base, t.validated_updates()).first().asDict()
+    assert first == expected_counts
+    assert _same(read_state(spark, state), versions.merge_updates(base, t.validated_updates()))
+    before = sorted(map(tuple, read_state(spark, state).collect()), key=str)
+    again = upsert_extract(spark, upd, state, buckets=4)
+    assert again["inserted"] == 0 and again["replaced"] == 0
+    assert sorted(map(tuple, read_state(spark, state).collect()), key=str) == before
