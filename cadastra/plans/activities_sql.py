@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activity reports."""
+"""DuckDB SQL stating the results of the activity reports."""
 
 from cadastra.plans.silver_sql import SILVER_ACTIVITIES_SQL, VALID
 

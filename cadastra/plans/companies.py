@@ -26,7 +26,8 @@ def company_footprint(est: DataFrame) -> DataFrame:
 
     Establishment flags are reduced per establishment key first, then summed
     per root; the two distinct counts are a second aggregation per root.  Both
-    results are partitioned by root, so joining them adds no shuffle.
+    results are hash-partitioned by root, so their equi-join on the root (which
+    the registry never leaves empty) adds no shuffle.
     """
     per_est = est.groupBy("cnpj", "cnpj_ordem", "cnpj_verificador").agg(
         F.max(F.col("identificador_mtz_fil") == F.lit("1")).alias("h"),
@@ -40,8 +41,8 @@ def company_footprint(est: DataFrame) -> DataFrame:
     spread = est.groupBy("cnpj").agg(
         F.count_distinct(state_of()).alias("states"),
         F.count_distinct("cod_municipio").alias("municipalities"))
-    return counts.join(spread, on=counts["cnpj"].eqNullSafe(spread["cnpj"])).select(
-        counts["cnpj"], "establishments", "head_offices", "branches", "active", "states", "municipalities")
+    return counts.join(spread, "cnpj").select(
+        "cnpj", "establishments", "head_offices", "branches", "active", "states", "municipalities")
 
 
 def _ranked_top(df: DataFrame, value: str, tie: str, top: int) -> DataFrame:

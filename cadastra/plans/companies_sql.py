@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the company reports with exact results."""
+"""DuckDB SQL stating the results of the company reports with exact results."""
 
 from cadastra.plans.silver_sql import SILVER_COMPANIES_SQL, SILVER_LEGAL_NATURES_SQL, VALID
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the five gold marts."""
+"""DuckDB SQL stating the results of the five gold marts."""
 
 from cadastra.plans.silver_sql import SILVER_ACTIVITIES_SQL, SILVER_MUNICIPALITIES_SQL, VALID
 

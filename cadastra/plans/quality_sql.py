@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports."""
+"""DuckDB SQL stating the results of the data-quality reports."""
 
 from cadastra.functions.codes import FIRST_DIGIT_WEIGHTS, SECOND_DIGIT_WEIGHTS
 from cadastra.plans.silver_sql import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the silver tables hold.
+"""What the silver tables hold, stated in DuckDB SQL.
 
 Tests run these over the raw tables, registered as views under their names,
 and compare the result with the Spark jobs.  ``{source}`` names the raw

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the state reports with exact results."""
+"""DuckDB SQL stating the results of the state reports with exact results."""
 
 from cadastra.plans.silver_sql import SILVER_ACTIVITIES_SQL, SILVER_MUNICIPALITIES_SQL, VALID
 

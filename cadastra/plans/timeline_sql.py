@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the time series."""
+"""DuckDB SQL stating the results of the time series."""
 
 from cadastra.plans.silver_sql import VALID
 

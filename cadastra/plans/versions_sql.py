@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for version choice and merges of extracts."""
+"""DuckDB SQL stating the results of version choice and merges of extracts."""
 
 from cadastra.plans.silver_sql import VALID_UPDATES, VALIDATED, VALIDATED_UPDATES, typed
 

@@ -43,15 +43,24 @@ def _winners(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, list(ESTABLISHMENT_KEY), _winner_order())
 
 
-def _write_buckets(rows: DataFrame, state_path: str) -> None:
-    (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(state_path))
+def _write_buckets(rows: DataFrame, state_path: str, replace_all: bool = False) -> None:
+    """Write rows into their bucket folders, one task per bucket so each
+    folder gets one file.  Only the buckets present are replaced unless
+    ``replace_all``."""
+    writer = rows.repartition(BUCKET).write.mode("overwrite")
+    if not replace_all:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(state_path)
 
 
 def initialise_state(base_validated: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Start the merge state from the latest version of each base row."""
+    """Start the merge state from the latest version of each base row.
+
+    Choose ``buckets`` so that one bucket holds a few hundred megabytes: a
+    micro-batch rewrites whole buckets, and each is written by one task.
+    """
     tagged = base_validated.withColumn(SOURCE, F.lit(BASE)).withColumn(BUCKET, _bucket(buckets))
-    _winners(tagged).write.mode("overwrite").partitionBy(BUCKET).parquet(state_path)
+    _write_buckets(_winners(tagged), state_path, replace_all=True)
 
 
 def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the raw tables."""
+"""Every job with SQL stating its result returns the same rows as DuckDB over the raw tables."""
 
 from __future__ import annotations
 

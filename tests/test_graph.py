@@ -73,6 +73,25 @@ def test_ancestors_with_cycle(spark):
                    ("c", "a"): 1, ("c", "d"): 1, ("c", "b"): 2, ("e", "d"): 1}
 
 
+def test_ownership_chains_match_breadth_first_search(spark, sf001):
+    partners = RawTables(spark, sf001).silver_partners()
+    links = P.corporate_links(partners).where("cnpj <> holder_root").collect()
+    owners = {}
+    for r in links:
+        owners.setdefault(r["cnpj"], set()).add(r["holder_root"])
+    expected = {}
+    for start in owners:
+        depth, frontier, seen = 1, set(owners[start]), set()
+        while frontier:
+            for node in frontier - seen - {start}:
+                expected[(start, node)] = depth
+            seen |= frontier
+            frontier = {o for n in frontier for o in owners.get(n, ())} - seen
+            depth += 1
+    got = {(r["cnpj"], r["owner_cnpj"]): r["depth"] for r in P.ownership_chains(spark, partners).collect()}
+    assert got == expected
+
+
 def test_ownership_chains_mark_ultimate_owners(spark, sf001):
     partners = RawTables(spark, sf001).silver_partners()
     chains = P.ownership_chains(spark, partners)

@@ -110,3 +110,18 @@ def test_write_by_state_round_trip(spark, sf001, tmp_path):
     # Overwrite replaces every earlier partition.
     layers.write_establishments_by_state(spark, est.where(F.col("uf") == "SP"), path)
     assert [d for d in os.listdir(path) if d.startswith("uf=")] == ["uf=SP"]
+
+
+def test_failing_layer_stops_the_run_and_keeps_earlier_output(spark, shards, tmp_path):
+    store = LayerStore(str(tmp_path))
+    layers.run_all_layers(spark, shards, store)
+    before = _published(spark, store)
+    partial = str(tmp_path / "partial")
+    os.makedirs(partial)
+    for name in os.listdir(shards):
+        if not name.endswith(".NATJUCSV") and not name.startswith("_"):
+            os.link(os.path.join(shards, name), os.path.join(partial, name))
+    with pytest.raises(Exception):
+        layers.run_all_layers(spark, partial, store)
+    assert _published(spark, store) == before
+    assert store.read(spark, layers.BRONZE, "legal_natures").count() > 0
