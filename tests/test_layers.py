@@ -125,3 +125,13 @@ def test_failing_layer_stops_the_run_and_keeps_earlier_output(spark, shards, tmp
         layers.run_all_layers(spark, partial, store)
     assert _published(spark, store) == before
     assert store.read(spark, layers.BRONZE, "legal_natures").count() > 0
+
+
+def test_command_line_runs_layers_and_reports(spark, shards, sf001, tmp_path):
+    from cadastra.__main__ import main
+    root = str(tmp_path / "registry")
+    assert main(["all", "--source", shards, "--root", root]) == 0
+    assert _published(spark, LayerStore(root)) == _direct_marts(spark, sf001)
+    out = str(tmp_path / "report")
+    assert main(["report", "count_by_state", "--raw", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == RawTables(spark, sf001).valid_establishments().select("uf").distinct().count()
