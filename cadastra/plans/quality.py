@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from cadastra.functions import check_digits, decimal_comma_number, fixed_digits
 from cadastra.operators.aggregates import join_lookup
 from cadastra.operators.cleaning import (
-    all_rules_hold,
-    ascending_nulls_last,
     first_failed_rule,
     name_columns,
     rule_counts,
 )
-from cadastra.plans.silver import company_rules, establishment_rules
+from cadastra.plans.silver import clean_companies, company_rules, establishment_rules
 from cadastra.tables import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY, STATUS_ACTIVE
-from pyspark.sql import Window
 
 
 def establishment_rejection_counts(raw: DataFrame) -> DataFrame:
@@ -37,24 +34,29 @@ COMPANY_LABELS = ("name_null", "legal_form_format", "duplicate", "kept", "capita
 
 def company_rejection_counts(raw: DataFrame) -> DataFrame:
     """Raw company rows rejected by each rule, lost as duplicates and kept,
-    plus kept rows whose capital does not parse.  One pass: the first failed
-    rule and the duplicate rank are computed per row and summed."""
+    plus kept rows whose capital does not parse.
+
+    Rule failures are one aggregation over the raw rows.  Kept rows are the
+    silver companies, whose per-root choice runs a partial group limit before
+    its shuffle, so a root holding a large share of the rows is reduced map-side;
+    duplicates are the valid rows not kept.
+    """
     named = name_columns(raw, COMPANY_COLUMNS)
     rules = company_rules()
-    valid = all_rules_hold(rules)
-    rest = [c for c in COMPANY_COLUMNS if c != "cnpj"]
-    # Valid rows rank before invalid ones within a root, so the rank of a
-    # valid row is its rank among valid rows.
-    order = [F.when(valid, 0).otherwise(1)] + ascending_nulls_last(rest)
-    rn = F.row_number().over(Window.partitionBy("cnpj").orderBy(*order))
-    label = (F.when(~valid, first_failed_rule(rules))
-             .when(rn == 1, F.lit("kept")).otherwise(F.lit("duplicate")))
-    tagged = named.select(label.alias("label"),
-                          decimal_comma_number("capital_social").isNull().alias("capital_missing"))
-    sums = [F.sum(F.when(F.col("label") == F.lit(n), 1).otherwise(0)).alias(n) for n in COMPANY_LABELS[:4]]
-    sums.append(F.sum(F.when((F.col("label") == F.lit("kept")) & F.col("capital_missing"), 1)
-                      .otherwise(0)).alias("capital_null"))
-    totals = tagged.agg(*sums)
+    failed = named.select(first_failed_rule(rules).alias("failed"))
+    rejected = failed.agg(
+        F.sum(F.when(F.col("failed") == F.lit("name_null"), 1).otherwise(0)).alias("name_null"),
+        F.sum(F.when(F.col("failed") == F.lit("legal_form_format"), 1).otherwise(0)).alias("legal_form_format"),
+        F.sum(F.when(F.col("failed").isNull(), 1).otherwise(0)).alias("valid"))
+    chosen = clean_companies(raw).agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.sum(F.when(F.col("capital_social").isNull(), 1).otherwise(0)).alias("capital_null"))
+    parts = rejected.selectExpr("stack(3, 'name_null', name_null, 'legal_form_format', legal_form_format, "
+                                "'valid', valid) as (rule, rows)").unionByName(
+        chosen.selectExpr("stack(2, 'kept', kept, 'capital_null', capital_null) as (rule, rows)"))
+    totals = parts.agg(*[F.sum(F.when(F.col("rule") == F.lit(n), F.col("rows")).otherwise(0)).alias(n)
+                         for n in ("name_null", "legal_form_format", "valid", "kept", "capital_null")])
+    totals = totals.withColumn("duplicate", F.col("valid") - F.col("kept"))
     stack = ", ".join(f"'{n}', `{n}`" for n in COMPANY_LABELS)
     return totals.selectExpr(f"stack({len(COMPANY_LABELS)}, {stack}) as (rule, rows)").select(
         "rule", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -48,21 +48,37 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     return type_establishments(winners.drop(_SOURCE))
 
 
-def merge_outcome_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """How a merge treats the update rows: keys inserted (absent from the
-    base), keys replaced (an update row won over the base) and update rows
-    ignored (stale, or beaten by another row of their key)."""
-    ranked = _tagged(base, updates).withColumn(
-        "rn", F.row_number().over(Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(
-            *_latest_first([F.col(_SOURCE).desc()]))))
-    per_key = ranked.groupBy(*ESTABLISHMENT_KEY).agg(
-        F.max(F.col(_SOURCE) == F.lit(BASE)).alias("in_base"),
-        F.max((F.col("rn") == 1) & (F.col(_SOURCE) == F.lit(UPDATE))).alias("update_won"),
-        F.sum(F.when((F.col("rn") > 1) & (F.col(_SOURCE) == F.lit(UPDATE)), 1).otherwise(0)).alias("lost"))
+def outcome_counts(stored: DataFrame, incoming: DataFrame, winners: DataFrame) -> DataFrame:
+    """Keys inserted and replaced, and incoming rows ignored, when ``incoming``
+    rows are merged into ``stored`` rows and ``winners`` holds the winning
+    row of every key with a ``winner_incoming`` flag.
+
+    Each input is reduced per key by a partial aggregation or a partial
+    group limit before it is shuffled, and the per-key results are joined on
+    the key they are already partitioned by.
+    """
+    key = list(ESTABLISHMENT_KEY)
+    stored_keys = stored.select(*key).distinct().withColumn("in_stored", F.lit(True))
+    arrivals = incoming.groupBy(*key).agg(F.count(F.lit(1)).alias("arrived"))
+    per_key = (winners.select(*key, "winner_incoming").join(arrivals, key, "left")
+               .join(stored_keys, key, "left"))
+    won = F.col("winner_incoming")
+    stored_flag = F.col("in_stored").isNotNull()
     return per_key.agg(
-        F.sum(F.when(~F.col("in_base") & F.col("update_won"), 1).otherwise(0)).cast("bigint").alias("inserted"),
-        F.sum(F.when(F.col("in_base") & F.col("update_won"), 1).otherwise(0)).cast("bigint").alias("replaced"),
-        F.sum("lost").cast("bigint").alias("ignored"))
+        F.sum(F.when(~stored_flag & won, 1).otherwise(0)).cast("bigint").alias("inserted"),
+        F.sum(F.when(stored_flag & won, 1).otherwise(0)).cast("bigint").alias("replaced"),
+        F.sum(F.coalesce(F.col("arrived"), F.lit(0)) - F.when(won, 1).otherwise(0)).cast("bigint").alias("ignored"))
+
+
+def merge_outcome_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """How merging validated updates into validated base rows treats them:
+    keys inserted (absent from the base), keys replaced (an update row won
+    over the base) and update rows ignored (stale, or beaten by another row
+    of their key)."""
+    winners = first_per_key(_tagged(base, updates), list(ESTABLISHMENT_KEY),
+                            _latest_first([F.col(_SOURCE).desc()]))
+    flagged = winners.withColumn("winner_incoming", F.col(_SOURCE) == F.lit(UPDATE))
+    return outcome_counts(base, updates, flagged)
 
 
 def status_changes(base: DataFrame, updates: DataFrame) -> DataFrame:

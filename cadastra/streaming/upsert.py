@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadastra.operators.cleaning import ascending_nulls_last, first_per_key
 from cadastra.operators.graph import require_checkpoint_dir
 from cadastra.plans.silver import type_establishments, validate_establishments
+from cadastra.plans.versions import outcome_counts
 from cadastra.tables import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY
 
 log = logging.getLogger(__name__)
@@ -92,18 +93,10 @@ def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     table as it was.
     """
     rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
-            .withColumn(BUCKET, _bucket(buckets)))
-    current = spark.read.parquet(state_path).withColumn("__stored", F.lit(True))
-    ranked = current.unionByName(rows.withColumn("__stored", F.lit(False))).withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(*ESTABLISHMENT_KEY).orderBy(*_winner_order())))
-    per_key = ranked.groupBy(*ESTABLISHMENT_KEY).agg(
-        F.max("__stored").alias("stored"),
-        F.max((F.col("__rn") == 1) & ~F.col("__stored")).alias("won"),
-        F.sum(F.when((F.col("__rn") > 1) & ~F.col("__stored"), 1).otherwise(0)).alias("lost"))
-    c = per_key.agg(
-        F.sum(F.when(~F.col("stored") & F.col("won"), 1).otherwise(0)).alias("inserted"),
-        F.sum(F.when(F.col("stored") & F.col("won"), 1).otherwise(0)).alias("replaced"),
-        F.sum("lost").alias("ignored")).first()
+            .withColumn(BUCKET, _bucket(buckets)).withColumn("__incoming", F.lit(True)))
+    current = spark.read.parquet(state_path).withColumn("__incoming", F.lit(False))
+    winners = _winners(current.unionByName(rows)).withColumnRenamed("__incoming", "winner_incoming")
+    c = outcome_counts(current, rows, winners).first()
     counts = {k: int(c[k] or 0) for k in ("inserted", "replaced", "ignored")}
     merge_batch(spark, raw_updates, state_path, buckets)
     log.info("upsert: %(inserted)d inserted, %(replaced)d replaced, %(ignored)d ignored", counts)
