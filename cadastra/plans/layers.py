@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.plans import gold, silver
+from cadastra.plans import gold, quality, silver
 from cadastra.sources.layers import LayerStore
 from cadastra.sources.parquet import overwrite_parquet, path_exists, write_partitioned_by
 from cadastra.sources.text import read_raw_text
@@ -79,23 +79,37 @@ SILVER_JOBS = (
 )
 
 
-def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishments_by_state: bool = False
-                   ) -> DataFrame:
-    """Rebuild the seven silver tables from bronze, in turn.
+QUARANTINE = "establishments_rejected"
+
+
+def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishments_by_state: bool = False,
+                   partition_establishments_by_state: bool = False) -> DataFrame:
+    """Rebuild the seven silver tables from bronze, in turn, and keep the
+    rejected establishment rows, unchanged and tagged with the first rule
+    they fail, as the table ``establishments_rejected``.
 
     ``cluster_establishments_by_state`` hash-partitions establishments by
-    ``uf`` before writing; it is off by default because about 27 keys cap the
-    write's parallelism and one state can hold a large share of the rows.
-    Returns (table, input_rows, output_rows).
+    ``uf`` before writing and ``partition_establishments_by_state`` writes one
+    folder per ``uf`` value; both are off by default because about 27 keys
+    cap the write's parallelism and one state can hold a large share of the
+    rows.  Returns (table, input_rows, output_rows); the rejected rows plus
+    the silver rows equal the raw establishment rows.
     """
     counts = []
     for spec, clean in SILVER_JOBS:
         options = {}
         if spec is ESTABLISHMENTS and cluster_establishments_by_state:
             options["cluster_by"] = ["uf"]
+        if spec is ESTABLISHMENTS and partition_establishments_by_state:
+            options["partition_by"] = ["uf"]
         c = silver.write_counted(spark, store.path(BRONZE, spec.name), clean,
                                  store.path(SILVER, spec.name), spec.name, **options)
         counts.append((c["table"], c["input_rows"], c["output_rows"]))
+        if spec is ESTABLISHMENTS:
+            q = silver.write_counted(spark, store.path(BRONZE, spec.name),
+                                     quality.quarantine_rejected_establishments,
+                                     store.path(SILVER, QUARANTINE), QUARANTINE)
+            counts.append((q["table"], q["input_rows"], q["output_rows"]))
     return spark.createDataFrame(counts, "table string, input_rows bigint, output_rows bigint")
 
 

@@ -119,3 +119,8 @@ def status_history(base: DataFrame, updates: DataFrame) -> DataFrame:
     return typed.select(*ESTABLISHMENT_KEY, "st_cadastral", "cod_motivo",
                         F.col("dt_st_cadastral").alias("valid_from"), nxt.alias("valid_to"),
                         nxt.isNull().alias("is_current"))
+
+
+def write_status_history(base: DataFrame, updates: DataFrame, path: str) -> None:
+    """Replace the history table at ``path``; the same extracts give the same rows."""
+    status_history(base, updates).write.mode("overwrite").parquet(path)

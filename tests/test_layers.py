@@ -135,3 +135,28 @@ def test_command_line_runs_layers_and_reports(spark, shards, sf001, tmp_path):
     out = str(tmp_path / "report")
     assert main(["report", "count_by_state", "--raw", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == RawTables(spark, sf001).valid_establishments().select("uf").distinct().count()
+
+
+def test_silver_keeps_rejected_rows_and_can_partition_by_state(spark, shards, sf001, tmp_path):
+    store = LayerStore(str(tmp_path))
+    layers.ingest_bronze(spark, shards, store)
+    counts = {r["table"]: r for r in layers.refresh_silver(spark, store, partition_establishments_by_state=True)
+              .collect()}
+    raw_rows = counts["establishments"]["input_rows"]
+    assert counts["establishments"]["output_rows"] + counts[layers.QUARANTINE]["output_rows"] == raw_rows
+    rejected = store.read(spark, layers.SILVER, layers.QUARANTINE)
+    assert rejected.where(F.col("rule").isNull()).count() == 0
+    assert any(d.startswith("uf=") for d in os.listdir(store.path(layers.SILVER, "establishments")))
+    est = RawTables(spark, sf001).valid_establishments()
+    back = layers.read_partitioned_establishments(spark, est, store.path(layers.SILVER, "establishments"))
+    assert back.exceptAll(est).count() == 0 and est.exceptAll(back).count() == 0
+
+
+def test_status_history_rerun_gives_same_rows(spark, sf001, tmp_path):
+    from cadastra.plans import versions
+    t = RawTables(spark, sf001)
+    path = str(tmp_path / "history")
+    versions.write_status_history(t.validated_establishments(), t.validated_updates(), path)
+    first = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
+    versions.write_status_history(t.validated_establishments(), t.validated_updates(), path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == first
