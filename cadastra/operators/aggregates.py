@@ -27,11 +27,6 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.join(lookup, on=key, how=how)
 
 
-def ordered_by_count(df: DataFrame, count: str, keys: Sequence[str]) -> DataFrame:
-    """Largest count first; ties by the grouping keys ascending."""
-    return df.orderBy(F.col(count).desc(), *[F.col(k).asc() for k in keys])
-
-
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double."""
     p = F.col(part) if isinstance(part, str) else part

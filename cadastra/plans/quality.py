@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions import check_digits, decimal_comma_number, fixed_digits
+from cadastra.functions import check_digits, fixed_digits
 from cadastra.operators.aggregates import join_lookup
 from cadastra.operators.cleaning import (
     first_failed_rule,

@@ -86,7 +86,3 @@ RAW_TABLES = (
     ACTIVITY_CODES, COMPANIES, ESTABLISHMENTS, STATUS_REASONS, MUNICIPALITIES,
     LEGAL_NATURES, COUNTRIES, QUALIFICATIONS, PARTNERS,
 )
-
-LOOKUPS = (MUNICIPALITIES, ACTIVITY_CODES, STATUS_REASONS, COUNTRIES, QUALIFICATIONS, LEGAL_NATURES)
-
-BY_NAME = {spec.name: spec for spec in RAW_TABLES}
