@@ -151,15 +151,17 @@ def special_status_by_state(est: DataFrame) -> DataFrame:
                  F.max("dt_st_especial").alias("latest")))
 
 
-def approx_distinct_companies_by_state(est: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct company roots per state.
+def approx_distinct_companies_by_state(est: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Exact rows and approximate distinct company roots per state.
 
-    ``rsd`` 0.005 keeps a 2% error more than four standard deviations away,
-    at about 64 KiB of sketch per state.
+    A DataSketches HLL sketch per state with ``2**lg_config_k`` buckets has a
+    relative standard error of about ``1.04 / sqrt(2**lg_config_k)``: 0.4% at
+    16, so a 2% error lies about five standard deviations away.  Sketches are
+    built per partition and merged, at most tens of kilobytes per state.
     """
     return est.groupBy(state_of().alias("uf")).agg(
         F.count(F.lit(1)).alias("establishments"),
-        F.approx_count_distinct("cnpj", rsd).alias("companies"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("cnpj", lg_config_k)).alias("companies"))
 
 
 def age_quantiles_by_state(est: DataFrame, extract_date: str = EXTRACT_DATE,
