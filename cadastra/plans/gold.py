@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import month_label, status_description
 from cadastra.operators.aggregates import grouped_count, join_lookup
+from cadastra.plans.concurrent import run_together
 from cadastra.sources.parquet import write_single_sorted_file
 
 log = logging.getLogger(__name__)
@@ -92,18 +93,23 @@ MARTS = (
 
 
 def publish_marts(spark, est: DataFrame, municipalities: DataFrame, activities: DataFrame,
-                  gold_root: str) -> DataFrame:
+                  gold_root: str, max_concurrent: int = 5) -> DataFrame:
     """Write the five marts under ``gold_root``, each as one sorted file that
     replaces its earlier version, and return (mart, rows, total) per mart,
     read back from the small written files.
 
     A rerun rewrites all five, so after a stop the marts again come from one
-    run.
+    run.  The marts are independent and are written up to ``max_concurrent``
+    at a time.
     """
+    def write(mart: Mart):
+        path = f"{gold_root.rstrip('/')}/{mart.name}"
+        return lambda: write_single_sorted_file(mart.build(est, municipalities, activities), path, mart.order())
+
+    run_together([write(m) for m in MARTS], max_concurrent)
     summaries = []
     for mart in MARTS:
         path = f"{gold_root.rstrip('/')}/{mart.name}"
-        write_single_sorted_file(mart.build(est, municipalities, activities), path, mart.order())
         summaries.append(spark.read.parquet(path).agg(
             F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(mart.count), F.lit(0)).cast("bigint").alias("total"),
         ).select(F.lit(mart.name).alias("mart"), "rows", "total"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.plans import gold, quality, silver
+from cadastra.plans.concurrent import run_together
 from cadastra.sources.layers import LayerStore
 from cadastra.sources.parquet import overwrite_parquet, path_exists, write_partitioned_by
 from cadastra.sources.text import read_raw_text
@@ -41,18 +42,26 @@ def _counted_write(spark: SparkSession, df: DataFrame, path: str, **options) ->
 
 
 def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
-                  tables: Sequence[TableSpec] = RAW_TABLES) -> DataFrame:
+                  tables: Sequence[TableSpec] = RAW_TABLES, max_concurrent: int = 4) -> DataFrame:
     """Load each raw table's text shards into its bronze Parquet table.
 
     Tables are read by suffix with every column as text named by position;
-    each line must have the table's field count.  A suffix without files
-    fails before anything is written, leaving its bronze table untouched,
-    and the first failing table stops the job.  Returns (table, rows).
+    each line must have the table's field count.  All reads are resolved
+    first, in table order, so a suffix without files fails before anything
+    is written and leaves every bronze table untouched.  The writes then run
+    up to ``max_concurrent`` at a time; the first failing table in table
+    order is raised.  Returns (table, rows).
     """
-    for spec in tables:
-        raw = read_raw_text(spark, source_folder, spec)
-        rows = _counted_write(spark, raw, store.path(BRONZE, spec.name))
-        log.info("bronze %s: %d rows", spec.name, rows)
+    reads = [(spec, read_raw_text(spark, source_folder, spec)) for spec in tables]
+
+    def load(spec: TableSpec, raw: DataFrame):
+        def task() -> int:
+            rows = _counted_write(spark, raw, store.path(BRONZE, spec.name))
+            log.info("bronze %s: %d rows", spec.name, rows)
+            return rows
+        return task
+
+    run_together([load(spec, raw) for spec, raw in reads], max_concurrent)
     return table_row_counts(spark, store, BRONZE, [spec.name for spec in tables])
 
 
@@ -83,7 +92,7 @@ QUARANTINE = "establishments_rejected"
 
 
 def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishments_by_state: bool = False,
-                   partition_establishments_by_state: bool = False) -> DataFrame:
+                   partition_establishments_by_state: bool = False, max_concurrent: int = 4) -> DataFrame:
     """Rebuild the seven silver tables from bronze, in turn, and keep the
     rejected establishment rows, unchanged and tagged with the first rule
     they fail, as the table ``establishments_rejected``.
@@ -92,24 +101,25 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
     ``uf`` before writing and ``partition_establishments_by_state`` writes one
     folder per ``uf`` value; both are off by default because about 27 keys
     cap the write's parallelism and one state can hold a large share of the
-    rows.  Returns (table, input_rows, output_rows); the rejected rows plus
-    the silver rows equal the raw establishment rows.
+    rows.  The tables are independent and are written up to
+    ``max_concurrent`` at a time.  Returns (table, input_rows, output_rows);
+    the rejected rows plus the silver rows equal the raw establishment rows.
     """
-    counts = []
+    def job(source: str, clean, name: str, **options):
+        return lambda: silver.write_counted(spark, store.path(BRONZE, source), clean,
+                                            store.path(SILVER, name), name, **options)
+
+    tasks = []
     for spec, clean in SILVER_JOBS:
         options = {}
         if spec is ESTABLISHMENTS and cluster_establishments_by_state:
             options["cluster_by"] = ["uf"]
         if spec is ESTABLISHMENTS and partition_establishments_by_state:
             options["partition_by"] = ["uf"]
-        c = silver.write_counted(spark, store.path(BRONZE, spec.name), clean,
-                                 store.path(SILVER, spec.name), spec.name, **options)
-        counts.append((c["table"], c["input_rows"], c["output_rows"]))
+        tasks.append(job(spec.name, clean, spec.name, **options))
         if spec is ESTABLISHMENTS:
-            q = silver.write_counted(spark, store.path(BRONZE, spec.name),
-                                     quality.quarantine_rejected_establishments,
-                                     store.path(SILVER, QUARANTINE), QUARANTINE)
-            counts.append((q["table"], q["input_rows"], q["output_rows"]))
+            tasks.append(job(spec.name, quality.quarantine_rejected_establishments, QUARANTINE))
+    counts = [(c["table"], c["input_rows"], c["output_rows"]) for c in run_together(tasks, max_concurrent)]
     return spark.createDataFrame(counts, "table string, input_rows bigint, output_rows bigint")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import state_of
 from cadastra.operators.graph import require_checkpoint_dir
+from cadastra.plans.concurrent import run_together
 from cadastra.tables import ESTABLISHMENT_KEY, STATUS_ACTIVE, STATUS_CLOSED
 
 EXTRACT_DATE = "2026-11-30"
@@ -111,7 +112,8 @@ def train_closure_model(est: DataFrame, holdout_pct: int = 20, reg_params=REG_PA
     The regularisation strength is chosen by log loss on a validation part
     of the training rows, so features without signal are shrunk towards the
     base rate instead of fitting noise; the chosen setting is then refitted
-    on all training rows.  Evaluation uses DataFrame aggregations only.  The
+    on all training rows; the candidate fits run concurrently.  Evaluation
+    uses DataFrame aggregations only.  The
     labelled features are checkpointed once in the session's checkpoint
     folder, which must be set.
     """
@@ -124,10 +126,14 @@ def train_closure_model(est: DataFrame, holdout_pct: int = 20, reg_params=REG_PA
     bucket = F.pmod(F.xxhash64(*ESTABLISHMENT_KEY, F.lit("validation")), F.lit(100))
     fit_part, validation = train.where(bucket >= validation_pct), train.where(bucket < validation_pct)
     y = F.col("label")
-    losses = {}
-    for reg in reg_params:
-        scored = _pipeline(reg).fit(fit_part).transform(validation)
-        losses[reg] = scored.agg(F.avg(_log_loss(_clipped_probability(), y))).first()[0]
+
+    def validation_loss(reg: float):
+        def task() -> float:
+            scored = _pipeline(reg).fit(fit_part).transform(validation)
+            return scored.agg(F.avg(_log_loss(_clipped_probability(), y))).first()[0]
+        return task
+
+    losses = dict(zip(reg_params, run_together([validation_loss(r) for r in reg_params])))
     best = min(losses, key=lambda r: (losses[r], -r))
     model = _pipeline(best).fit(train)
     scored = model.transform(test)
