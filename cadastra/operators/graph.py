@@ -40,10 +40,11 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row["n"], row["h"]
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two distinct edge sets.  Differing fingerprints
-    prove a change cheaply; only equal ones are confirmed row by row."""
-    if _fingerprint(a) != _fingerprint(b):
+def _same_edges(a: DataFrame, b: DataFrame, fa: tuple, fb: tuple) -> bool:
+    """Exact set equality of two distinct edge sets with fingerprints ``fa``
+    and ``fb``.  Differing fingerprints prove a change; equal ones are
+    confirmed row by row, which with equal counts proves equality."""
+    if fa != fb:
         return False
     return a.exceptAll(b).limit(1).count() == 0
 
@@ -62,24 +63,25 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """
     require_checkpoint_dir(spark)
     e = _undirected(edges).checkpoint()
+    fingerprint = _fingerprint(e)
     for round_no in range(max_rounds):
         # Large star: link every larger neighbour of u to m(u), the smallest
-        # id among u and its neighbours.
+        # id among u and its neighbours.  Each new edge (v, m(u)) has v > m(u).
         m = e.groupBy("src").agg(F.min("dst").alias("m"))
         m = m.withColumn("m", F.least("m", "src"))
-        large = (e.join(m, "src").where(F.col("dst") > F.col("src"))
-                 .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
-        large = _undirected(large)
-        # Small star: link u and its smaller neighbours to the smallest of them.
-        directed = large.where(F.col("dst") < F.col("src"))
+        directed = (e.join(m, "src").where(F.col("dst") > F.col("src"))
+                    .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+        # Small star: link u and its smaller neighbours to the smallest of
+        # them.  The large-star edges already point from larger to smaller.
         m2 = directed.groupBy("src").agg(F.min("dst").alias("m"))
         small = (directed.join(m2, "src").select(F.col("dst").alias("src"), "m")
                  .unionByName(m2.select("src", "m"))
                  .where(F.col("src") != F.col("m"))
                  .select("src", F.col("m").alias("dst")))
         new_e = _undirected(small).checkpoint()
-        changed = not _same_edges(new_e, e)
-        e = new_e
+        new_fingerprint = _fingerprint(new_e)
+        changed = not _same_edges(new_e, e, new_fingerprint, fingerprint)
+        e, fingerprint = new_e, new_fingerprint
         log.info("connected components: round %d, changed=%s", round_no + 1, bool(changed))
         if not changed:
             break
