@@ -8,6 +8,7 @@ and plans stay short however many rounds run.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,11 +103,14 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame, max_rounds: int =
     so cycles end the search and each pair is produced once.
     """
     require_checkpoint_dir(spark)
-    base = edges.select("child", "parent").where(F.col("child") != F.col("parent")).distinct()
-    seen = base.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"),
-                       F.lit(1).alias("depth")).checkpoint()
-    frontier = seen
+    base = edges.select("child", "parent").where(F.col("child") != F.col("parent")).distinct().checkpoint()
+    frontier = base.select(F.col("child").alias("node"), F.col("parent").alias("ancestor"),
+                           F.lit(1).alias("depth")).checkpoint()
+    # Each round's new pairs are checkpointed once; the pairs seen so far are
+    # the lazy union of those layers, so no round rewrites earlier ones.
+    layers = [frontier]
     for depth in range(2, max_rounds + 2):
+        seen = reduce(DataFrame.unionByName, layers)
         step = (frontier.join(base, frontier["ancestor"] == base["child"])
                 .select(frontier["node"], base["parent"].alias("ancestor"))
                 .where(F.col("node") != F.col("ancestor")).distinct())
@@ -114,6 +118,6 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame, max_rounds: int =
         fresh = fresh.withColumn("depth", F.lit(depth)).checkpoint()
         if fresh.limit(1).count() == 0:
             return seen
-        seen = seen.unionByName(fresh).checkpoint()
+        layers.append(fresh)
         frontier = fresh
     raise RuntimeError(f"ancestor search did not finish in {max_rounds} rounds")
