@@ -434,3 +434,8 @@ def upsert_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     the later extract into the base."""
     t = RawTables(spark, root)
     return versions.merge_outcome_counts(t.validated_establishments(), t.validated_updates())
+
+
+def active_establishments_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return states.active_establishments_by_municipality(t.valid_establishments(), t.silver_municipalities())

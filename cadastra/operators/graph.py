@@ -13,20 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
+from cadastra.sources.work import require_checkpoint_dir
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; iterative jobs refuse to run without one."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder
+log = logging.getLogger(__name__)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import state_of
-from cadastra.operators.graph import require_checkpoint_dir
+from cadastra.sources.work import require_checkpoint_dir
 from cadastra.plans.concurrent import run_together
 from cadastra.tables import ESTABLISHMENT_KEY, STATUS_ACTIVE, STATUS_CLOSED
 

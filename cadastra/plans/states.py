@@ -179,3 +179,15 @@ def age_quantiles_by_state(est: DataFrame, extract_date: str = EXTRACT_DATE,
     return g.select("uf", "n", *[F.col("q")[i].cast("double").alias(n)
                                  for i, n in enumerate(("p25", "p50", "p75"))])
 
+
+
+def active_establishments_by_municipality(est: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Establishments in operation per stored state and municipality, with the
+    municipality's name (NULL for codes missing from the lookup) and the
+    active share of the municipality's valid establishments."""
+    counts = est.groupBy("uf", "cod_municipio").agg(
+        _count_if(_active()).alias("active"), F.count(F.lit(1)).alias("total"))
+    named = join_lookup(counts.where(F.col("active") > 0),
+                        municipalities.select("cod_municipio", "descricao"), "cod_municipio", "left")
+    return named.select("uf", "cod_municipio", F.col("descricao").alias("municipio"), "active", "total",
+                        share("active", "total").alias("active_share"))

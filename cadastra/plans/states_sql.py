@@ -86,3 +86,12 @@ SELECT upper(uf) AS uf, trim(st_especial) AS st_especial, count(*) AS establishm
        count(dt_st_especial) AS dated, max(dt_st_especial) AS latest
 FROM ({VALID}) WHERE st_especial IS NOT NULL GROUP BY 1, 2
 """
+
+ACTIVE_ESTABLISHMENTS_BY_MUNICIPALITY_SQL = f"""
+SELECT c.uf, c.cod_municipio, m.descricao AS municipio, c.active, c.total,
+       c.active::DOUBLE / c.total AS active_share
+FROM (SELECT uf, cod_municipio, count(*) FILTER (WHERE st_cadastral = 2) AS active, count(*) AS total
+      FROM ({VALID}) GROUP BY 1, 2) c
+LEFT JOIN ({SILVER_MUNICIPALITIES_SQL}) m ON c.cod_municipio = m.cod_municipio
+WHERE c.active > 0
+"""

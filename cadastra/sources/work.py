@@ -6,7 +6,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from cadastra.operators.graph import require_checkpoint_dir
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``); jobs that
+    checkpoint or write work tables refuse to run without one."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            spark.sparkContext.setCheckpointDir(conf)
+            folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return folder
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

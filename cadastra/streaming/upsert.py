@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadastra.operators.cleaning import ascending_nulls_last, first_per_key
-from cadastra.operators.graph import require_checkpoint_dir
+from cadastra.sources.work import require_checkpoint_dir
 from cadastra.plans.silver import type_establishments, validate_establishments
 from cadastra.plans.versions import outcome_counts
 from cadastra.tables import ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY
