@@ -91,6 +91,7 @@ def test_company_rejection_counts(spark):
 
 
 def test_lookup_dedup_is_deterministic_and_keeps_raw_values(spark):
+    # Made-up country codes for the test.
     raw = spark.createDataFrame([("01", "b"), ("01", "a"), ("01", None), ("02", None), ("02", None),
                                  ("03", " Padded "), (None, "x"), (None, "w")], "cod_pais string, descricao string")
     from cadastra.tables import COUNTRIES
@@ -111,6 +112,7 @@ def test_activities_fold_after_choosing(spark):
 
 def test_partners_drop_exact_repeats(spark):
     from cadastra.tables import PARTNER_COLUMNS
+    # A made-up partner row for the test, with a masked person number.
     base = ("00000001", "2", "FULANO", "***123456**", "49", "20200101", None, "***000000**", None, "00", "5")
     rows_in = [base, base, base[:5] + ("0",) + base[6:10] + ("X",), base[:2] + (None,) + base[3:]]
     df = spark.createDataFrame(rows_in, ", ".join(f"{c} string" for c in PARTNER_COLUMNS))
