@@ -12,11 +12,15 @@ def overwrite_parquet(df: DataFrame, path: str, *, cluster_by: Sequence[str] = (
                       partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``.
 
-    ``cluster_by`` hash-partitions rows by those columns before writing, so
-    files hold few distinct values of them; ``partition_by`` writes one folder
-    per value, which lets readers prune on it.
+    ``cluster_by`` groups rows by those columns before writing, so files hold
+    few distinct values of them; ``partition_by`` writes one folder per value,
+    which lets readers prune on it.  Both use Spark's ``rebalance`` hint:
+    rows of a value stay together, and adaptive execution splits a value that
+    holds a large share of the rows over several tasks instead of writing it
+    from one.
     """
-    out = df.repartition(*cluster_by) if cluster_by else df
+    keys = list(cluster_by) or list(partition_by)
+    out = df.hint("rebalance", *keys) if keys else df
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -36,10 +40,11 @@ def write_single_sorted_file(df: DataFrame, path: str, order: Sequence[Column])
 def write_partitioned_by(df: DataFrame, path: str, column: str) -> None:
     """Replace ``path`` with one folder per value of ``column``.
 
-    Rows are shuffled by the column first so each folder gets one file per
-    writing task instead of one per input partition.
+    Rows are rebalanced by the column first, so a folder gets files from few
+    tasks rather than one from every input partition, and a value holding a
+    large share of the rows is still written by several tasks.
     """
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    overwrite_parquet(df, path, partition_by=[column])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
