@@ -49,8 +49,9 @@ def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
     each line must have the table's field count.  All reads are resolved
     first, in table order, so a suffix without files fails before anything
     is written and leaves every bronze table untouched.  The writes then run
-    up to ``max_concurrent`` at a time; the first failing table in table
-    order is raised.  Returns (table, rows).
+    up to ``max_concurrent`` at a time, in table order; when one fails, no
+    further table is started and the first failing table in table order is
+    raised.  Returns (table, rows).
     """
     reads = [(spec, read_raw_text(spark, source_folder, spec)) for spec in tables]
 
