@@ -74,14 +74,20 @@ def check_digit_errors(raw: DataFrame) -> DataFrame:
 
 def repeated_establishment_keys(raw: DataFrame) -> DataFrame:
     """Establishment keys held by several raw rows, with the number of
-    distinct versions among them (NULL equal to NULL).  Identical rows are
-    collapsed by a first aggregation over all columns, so the second counts
-    one row per version."""
+    distinct versions among them (NULL equal to NULL).
+
+    Repeated keys are found first by counting rows per key, which shuffles
+    only the three key columns.  Only the rows of those keys are then grouped
+    by all 30 columns to count versions; when the repeated keys are few
+    enough, Spark broadcasts them and the other rows never leave their scan.
+    """
     named = name_columns(raw, ESTABLISHMENT_COLUMNS)
-    versions = named.groupBy(*ESTABLISHMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    g = versions.groupBy(*ESTABLISHMENT_KEY).agg(F.sum("n").cast("bigint").alias("rows"),
-                                                 F.count(F.lit(1)).alias("versions"))
-    return g.where(F.col("rows") >= 2)
+    key = list(ESTABLISHMENT_KEY)
+    repeated = named.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    rows_of_repeated = named.join(repeated.select(*key), key, "left_semi")
+    versions = rows_of_repeated.groupBy(*ESTABLISHMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    counted = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(counted, key).select(*key, "rows", "versions")
 
 
 def orphan_codes(est: DataFrame, lookup_raw: DataFrame, key: str) -> DataFrame:
