@@ -125,10 +125,13 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
 
 
 def refresh_gold(spark: SparkSession, store: LayerStore) -> DataFrame:
-    """Publish the five marts from the silver tables; returns (mart, rows, total)."""
+    """Publish the five marts from the silver tables, logging the input row
+    counts; returns (mart, rows, total)."""
     est = store.read(spark, SILVER, ESTABLISHMENTS.name)
     mun = store.read(spark, SILVER, MUNICIPALITIES.name)
     act = store.read(spark, SILVER, ACTIVITY_CODES.name)
+    for name, df in ((ESTABLISHMENTS.name, est), (MUNICIPALITIES.name, mun), (ACTIVITY_CODES.name, act)):
+        log.info("gold input %s: %d rows", name, df.count())
     gold.publish_marts(spark, est, mun, act, store.path(GOLD, ""))
     return read_gold_summary(spark, store)
 

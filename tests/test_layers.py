@@ -160,3 +160,13 @@ def test_status_history_rerun_gives_same_rows(spark, sf001, tmp_path):
     first = sorted(map(tuple, spark.read.parquet(path).collect()), key=str)
     versions.write_status_history(t.validated_establishments(), t.validated_updates(), path)
     assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == first
+
+
+def test_layer_jobs_log_row_counts(spark, shards, tmp_path, caplog):
+    import logging
+    store = LayerStore(str(tmp_path))
+    with caplog.at_level(logging.INFO, logger="cadastra"):
+        layers.run_all_layers(spark, shards, store)
+    text = caplog.text
+    assert "bronze establishments:" in text and "silver establishments:" in text
+    assert "gold input establishments:" in text and "gold estabelecimentos_por_estado:" in text
