@@ -23,7 +23,9 @@ from cadastra.tables import (
     COMPANIES,
     COUNTRIES,
     ESTABLISHMENTS,
+    LEGAL_NATURES,
     MUNICIPALITIES,
+    PARTNERS,
     QUALIFICATIONS,
     RAW_TABLES,
     STATUS_REASONS,
@@ -89,11 +91,18 @@ SILVER_JOBS = (
 )
 
 
+# Silver tables the registry flow does not need for its marts, built on request.
+EXTRA_SILVER_JOBS = (
+    (PARTNERS, silver.clean_partners),
+    (LEGAL_NATURES, lambda df: silver.clean_lookup(df, LEGAL_NATURES)),
+)
+
 QUARANTINE = "establishments_rejected"
 
 
 def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishments_by_state: bool = False,
-                   partition_establishments_by_state: bool = False, max_concurrent: int = 4) -> DataFrame:
+                   partition_establishments_by_state: bool = False, max_concurrent: int = 4,
+                   include_partners_and_legal_natures: bool = False) -> DataFrame:
     """Rebuild the seven silver tables from bronze, in turn, and keep the
     rejected establishment rows, unchanged and tagged with the first rule
     they fail, as the table ``establishments_rejected``.
@@ -103,7 +112,8 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
     folder per ``uf`` value; both are off by default because about 27 keys
     cap the write's parallelism and one state can hold a large share of the
     rows.  The tables are independent and are written up to
-    ``max_concurrent`` at a time.  Returns (table, input_rows, output_rows);
+    ``max_concurrent`` at a time.  ``include_partners_and_legal_natures``
+    also rebuilds those two silver tables.  Returns (table, input_rows, output_rows);
     the rejected rows plus the silver rows equal the raw establishment rows.
     """
     def job(source: str, clean, name: str, **options):
@@ -111,7 +121,8 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
                                             store.path(SILVER, name), name, **options)
 
     tasks = []
-    for spec, clean in SILVER_JOBS:
+    extra = EXTRA_SILVER_JOBS if include_partners_and_legal_natures else ()
+    for spec, clean in SILVER_JOBS + extra:
         options = {}
         if spec is ESTABLISHMENTS and cluster_establishments_by_state:
             options["cluster_by"] = ["uf"]

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra.plans import silver
+from cadastra.sources.layers import LayerStore
+from cadastra.sources.parquet import path_exists
 from cadastra.tables import (
     ACTIVITY_CODES,
     COMPANIES,
     COUNTRIES,
+    ESTABLISHMENT_COLUMNS,
     ESTABLISHMENTS,
     LEGAL_NATURES,
     MUNICIPALITIES,
@@ -96,3 +99,44 @@ class RawTables:
 
     def silver_legal_natures(self) -> DataFrame:
         return self.silver_lookup(LEGAL_NATURES)
+
+
+class LayeredTables(RawTables):
+    """The same inputs read from written layers: bronze for raw text and
+    silver where it exists, so reports skip re-validating raw rows.
+
+    ``updates_root`` holds a later extract's raw tables as Parquet (as for
+    ``RawTables``); validation and version choice need the raw text, so those
+    views still start from bronze.
+    """
+
+    def __init__(self, spark: SparkSession, store: LayerStore, updates_root: str | None = None):
+        object.__setattr__(self, "spark", spark)
+        object.__setattr__(self, "root", updates_root or "")
+        object.__setattr__(self, "extension", ".parquet")
+        object.__setattr__(self, "store", store)
+
+    def raw(self, name: str) -> DataFrame:
+        if name == UPDATES_NAME:
+            return super().raw(name)
+        return self.store.read(self.spark, "bronze", name)
+
+    def _silver(self, name: str) -> DataFrame | None:
+        path = self.store.path("silver", name)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def valid_establishments(self) -> DataFrame:
+        df = self._silver(ESTABLISHMENTS.name)
+        return super().valid_establishments() if df is None else df.select(*ESTABLISHMENT_COLUMNS)
+
+    def silver_companies(self) -> DataFrame:
+        df = self._silver(COMPANIES.name)
+        return super().silver_companies() if df is None else df
+
+    def silver_partners(self) -> DataFrame:
+        df = self._silver(PARTNERS.name)
+        return super().silver_partners() if df is None else df
+
+    def silver_lookup(self, spec: TableSpec) -> DataFrame:
+        df = self._silver(spec.name)
+        return super().silver_lookup(spec) if df is None else df

@@ -170,3 +170,33 @@ def test_layer_jobs_log_row_counts(spark, shards, tmp_path, caplog):
     text = caplog.text
     assert "bronze establishments:" in text and "silver establishments:" in text
     assert "gold input establishments:" in text and "gold estabelecimentos_por_estado:" in text
+
+
+def test_reports_read_the_same_from_written_layers(spark, shards, sf001, tmp_path):
+    from cadastra.plans import companies, partners, states
+    from cadastra.plans.registry import LayeredTables
+    store = LayerStore(str(tmp_path))
+    layers.ingest_bronze(spark, shards, store)
+    layers.refresh_silver(spark, store, include_partners_and_legal_natures=True,
+                          partition_establishments_by_state=True)
+    raw, layered = RawTables(spark, sf001), LayeredTables(spark, store, updates_root=sf001)
+
+    def same(a, b):
+        import math
+
+        def rows(df):
+            return sorted(map(tuple, df.collect()), key=lambda r: tuple(str(v)[:12] for v in r))
+        ra, rb = rows(a), rows(b)
+        return len(ra) == len(rb) and all(
+            math.isclose(x, y, rel_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+            for p, q in zip(ra, rb) for x, y in zip(p, q))
+    for t in (raw, layered):
+        assert t.valid_establishments().columns == raw.valid_establishments().columns
+    assert same(states.top_activities_by_state(raw.valid_establishments(), raw.silver_activities()),
+                states.top_activities_by_state(layered.valid_establishments(), layered.silver_activities()))
+    assert same(companies.capital_by_state(raw.silver_companies(), raw.valid_establishments()),
+                companies.capital_by_state(layered.silver_companies(), layered.valid_establishments()))
+    assert same(partners.partners_by_role(raw.silver_partners(), raw.silver_roles()),
+                partners.partners_by_role(layered.silver_partners(), layered.silver_roles()))
+    assert same(raw.validated_updates(), layered.validated_updates())
+    assert same(raw.validated_establishments(), layered.validated_establishments())
