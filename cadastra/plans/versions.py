@@ -83,8 +83,15 @@ def merge_outcome_counts(base: DataFrame, updates: DataFrame) -> DataFrame:
 
 def status_changes(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Keys whose latest update version is newer than and differs in status
-    from their latest base version.  Both sides leave their version window
-    partitioned by the key, so the join needs no further shuffle."""
+    from their latest base version.
+
+    Only base rows of keys that the later extract carries can change, so the
+    base is semi-joined to the update keys before its versions are chosen;
+    both sides then leave their version window partitioned by the key, and
+    the final join needs no further shuffle.
+    """
+    key = list(ESTABLISHMENT_KEY)
+    base = base.join(updates.select(*key).distinct(), key, "left_semi")
     b = latest_version(base).select(*ESTABLISHMENT_KEY, F.col("st_cadastral").alias("old_status"),
                                     F.col("dt_st_cadastral").alias("old_date"))
     u = latest_version(updates).select(*ESTABLISHMENT_KEY, F.col("st_cadastral").alias("new_status"),
