@@ -48,6 +48,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every node is
     re-linked to the smallest id it has seen, which converges in a
     logarithmic number of rounds and never builds all pairs of a component.
+    ``max_rounds`` only guards against a non-converging input: reaching it
+    raises instead of returning partial labels.
     Each step is an aggregation and a join on the node id; adaptive execution
     splits the skewed partitions of high-degree nodes.
     """
@@ -83,13 +85,14 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     return out.select("id", F.coalesce("component", "id").alias("component"))
 
 
-def reachable_ancestors(spark: SparkSession, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable_ancestors(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Every (node, ancestor, depth) pair reachable upward along ``child ->
     parent`` edges, at the shortest depth.
 
     ``edges`` has columns ``child`` and ``parent``.  Breadth-first rounds join
     the newest frontier with the edges and keep only pairs not seen before,
-    so cycles end the search and each pair is produced once.
+    so cycles end the search, each pair is produced once, and the search
+    stops after as many rounds as the longest shortest chain.
     """
     require_checkpoint_dir(spark)
     base = edges.select("child", "parent").where(F.col("child") != F.col("parent")).distinct().checkpoint()
@@ -98,7 +101,9 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame, max_rounds: int =
     # Each round's new pairs are checkpointed once; the pairs seen so far are
     # the lazy union of those layers, so no round rewrites earlier ones.
     layers = [frontier]
-    for depth in range(2, max_rounds + 2):
+    depth = 1
+    while True:
+        depth += 1
         seen = reduce(DataFrame.unionByName, layers)
         step = (frontier.join(base, frontier["ancestor"] == base["child"])
                 .select(frontier["node"], base["parent"].alias("ancestor"))
@@ -109,4 +114,3 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame, max_rounds: int =
             return seen
         layers.append(fresh)
         frontier = fresh
-    raise RuntimeError(f"ancestor search did not finish in {max_rounds} rounds")
