@@ -54,25 +54,40 @@ def _write_buckets(rows: DataFrame, state_path: str, replace_all: bool = False)
     writer.partitionBy(BUCKET).parquet(state_path)
 
 
+def _meta_path(state_path: str) -> str:
+    # A leading underscore keeps the folder out of reads of the state itself.
+    return f"{state_path.rstrip('/')}/_meta"
+
+
+def state_buckets(spark: SparkSession, state_path: str) -> int:
+    """The bucket count the state was created with."""
+    return int(spark.read.parquet(_meta_path(state_path)).first()["buckets"])
+
+
 def initialise_state(base_validated: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Start the merge state from the latest version of each base row.
 
     Choose ``buckets`` so that one bucket holds a few hundred megabytes: a
-    micro-batch rewrites whole buckets, and each is written by one task.
+    micro-batch rewrites whole buckets, and each is written by one task.  The
+    count is stored with the state, and every merge reads it from there.
     """
+    spark = base_validated.sparkSession
     tagged = base_validated.withColumn(SOURCE, F.lit(BASE)).withColumn(BUCKET, _bucket(buckets))
     _write_buckets(_winners(tagged), state_path, replace_all=True)
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(
+        _meta_path(state_path))
 
 
 def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
+                buckets: int | None = None) -> None:
     """Merge one batch of raw update rows into the state.
 
     Only the buckets holding the batch's keys are read and rewritten; the
     bucket list is at most ``buckets`` integers.  The merged rows are
     checkpointed before their buckets are replaced, so the write never reads
-    the files it overwrites.
+    the files it overwrites.  ``buckets`` defaults to the state's own count.
     """
+    buckets = buckets or state_buckets(spark, state_path)
     rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
             .withColumn(BUCKET, _bucket(buckets)))
     touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
@@ -83,8 +98,7 @@ def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     _write_buckets(merged, state_path)
 
 
-def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str,
-                   buckets: int = DEFAULT_BUCKETS) -> dict:
+def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str) -> dict:
     """Merge a whole later extract into the state in one batch and log how
     many keys it inserts and replaces and how many update rows it ignores.
 
@@ -92,6 +106,7 @@ def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     same extract then replaces nothing and ignores every row, and leaves the
     table as it was.
     """
+    buckets = state_buckets(spark, state_path)
     rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
             .withColumn(BUCKET, _bucket(buckets)).withColumn("__incoming", F.lit(True)))
     current = spark.read.parquet(state_path).withColumn("__incoming", F.lit(False))
@@ -110,9 +125,10 @@ def read_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def start_streaming_upsert(spark: SparkSession, raw_updates: DataFrame, state_path: str, checkpoint: str,
-                           buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Apply each micro-batch of the ``raw_updates`` stream to the state."""
     require_checkpoint_dir(spark)
+    buckets = state_buckets(spark, state_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, state_path, buckets)

@@ -74,11 +74,11 @@ def test_streaming_upsert_matches_batch_merge(spark, sf001, scratch_dir):
     for batch in (files[2:], files[:2]):
         _release(batch, watched)
         stream = spark.readStream.schema(upd.schema).option("maxFilesPerTrigger", "1").parquet(watched)
-        start_streaming_upsert(spark, stream, state, ckpt, buckets=8).awaitTermination()
+        start_streaming_upsert(spark, stream, state, ckpt).awaitTermination()
     expected = versions.merge_updates(base, t.validated_updates())
     assert _same(read_state(spark, state), expected)
     # Replaying a batch, as after a crash before its commit, changes nothing.
-    merge_batch(spark, upd, state, buckets=8)
+    merge_batch(spark, upd, state)
     assert _same(read_state(spark, state), expected)
 
 
@@ -88,11 +88,11 @@ def test_batch_upsert_counts_and_rerun_is_a_no_op(spark, sf001, scratch_dir):
     base, upd = t.validated_establishments(), t.updates()
     state = os.path.join(scratch_dir, "state")
     initialise_state(base, state, buckets=4)
-    first = upsert_extract(spark, upd, state, buckets=4)
+    first = upsert_extract(spark, upd, state)
     expected_counts = versions.merge_outcome_counts(base, t.validated_updates()).first().asDict()
     assert first == expected_counts
     assert _same(read_state(spark, state), versions.merge_updates(base, t.validated_updates()))
     before = sorted(map(tuple, read_state(spark, state).collect()), key=str)
-    again = upsert_extract(spark, upd, state, buckets=4)
+    again = upsert_extract(spark, upd, state)
     assert again["inserted"] == 0 and again["replaced"] == 0
     assert sorted(map(tuple, read_state(spark, state).collect()), key=str) == before
