@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadastra.functions import fixed_digits, state_of
 from cadastra.operators.aggregates import join_lookup
 from cadastra.operators.graph import connected_components, reachable_ancestors
+from cadastra.sources.work import require_checkpoint_dir
 from cadastra.tables import STATUS_ACTIVE
 
 FIRM, PERSON, FOREIGNER = "1", "2", "3"
@@ -118,8 +119,11 @@ def company_groups(spark: SparkSession, partners: DataFrame) -> DataFrame:
     as many edges, never their square.  Stakes link a company to the root of
     a partner company when that root is itself a company of the partner
     table.  The components of these links are the groups; a group's id is
-    its smallest root.
+    its smallest root.  The four columns the links need are de-duplicated and
+    checkpointed once, since nodes, shared partners and stakes all read them.
     """
+    require_checkpoint_dir(spark)
+    partners = partners.select("cnpj", "identificador_socio", "nome_socio", "cpf_cnpj_socio").distinct().checkpoint()
     nodes = partners.select(F.col("cnpj").alias("id")).distinct()
     seats = with_identity(partners).select("cnpj", "partner_doc", "partner_name").distinct()
     hubs = seats.groupBy("partner_doc", "partner_name").agg(F.min("cnpj").alias("hub"))
@@ -137,7 +141,8 @@ def company_groups(spark: SparkSession, partners: DataFrame) -> DataFrame:
 def ownership_chains(spark: SparkSession, partners: DataFrame) -> DataFrame:
     """For each company, every corporate owner above it, at its shortest depth,
     and whether that owner is an ultimate owner (has no corporate partner)."""
-    links = corporate_links(partners).where(F.col("cnpj") != F.col("holder_root"))
+    require_checkpoint_dir(spark)
+    links = corporate_links(partners).where(F.col("cnpj") != F.col("holder_root")).checkpoint()
     reach = reachable_ancestors(spark, links.select(F.col("cnpj").alias("child"),
                                                     F.col("holder_root").alias("parent")))
     owned = links.select(F.col("cnpj").alias("ancestor")).distinct().withColumn("has_owner", F.lit(True))
