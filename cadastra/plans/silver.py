@@ -7,7 +7,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.functions import compact_date, decimal_comma_number, fixed_digits, fold_accents
+from cadastra.functions import (
+    ACCENTED,
+    UNACCENTED,
+    compact_date,
+    decimal_comma_number,
+    fixed_digits,
+    fold_accents,
+)
 from cadastra.operators.cleaning import (
     Rule,
     apply_rules,
@@ -110,11 +117,13 @@ def clean_lookup(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_code(name_columns(raw, spec.columns), spec.key)
 
 
-def clean_activities(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def clean_activities(raw: DataFrame, spec: TableSpec, accented: str = ACCENTED,
+                     plain: str = UNACCENTED) -> DataFrame:
     """Silver activities: the lookup rule, then accents folded from the chosen
-    description."""
+    description.  ``accented`` and ``plain`` give the character map, so
+    descriptions can be rebuilt with another map when one is needed."""
     chosen = clean_lookup(raw, spec)
-    return chosen.withColumn("descricao", fold_accents("descricao"))
+    return chosen.withColumn("descricao", fold_accents("descricao", accented, plain))
 
 
 def clean_partners(raw: DataFrame) -> DataFrame:

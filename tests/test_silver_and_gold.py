@@ -120,3 +120,9 @@ def test_partners_drop_exact_repeats(spark):
     assert out.count() == 3
     typed = {(r["nome_socio"], r["data_entrada_sociedade"], r["faixa_etaria"]) for r in out.collect()}
     assert typed == {("FULANO", dt.date(2020, 1, 1), 5), ("FULANO", None, None), (None, dt.date(2020, 1, 1), 5)}
+
+
+def test_activities_accept_another_character_map(spark):
+    raw = spark.createDataFrame([("1", "ação")], "cod_cnaes string, descricao string")
+    got = silver.clean_activities(raw, ACTIVITY_CODES, accented="çã", plain="cx").first()["descricao"]
+    assert got == "acxo"
