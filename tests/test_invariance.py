@@ -33,3 +33,27 @@ def test_same_rows_under_other_settings(spark, data_dir, name):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert results[0] == results[1]
+
+
+JOIN_JOBS = ["count_by_municipality", "openings_by_month", "count_by_activity", "top_activities_by_state",
+             "status_reason_distribution", "largest_chains", "corporate_holders", "orphan_municipality_codes",
+             "company_footprint", "status_changes"]
+
+
+@pytest.mark.parametrize("name", JOIN_JOBS)
+def test_same_rows_without_broadcast_joins(spark, data_dir, name):
+    from plan_text import plan_text
+    root = f"{data_dir}/sf0.001"
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        with_broadcast = _rows(getattr(jobs, name)(spark, root))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        df = getattr(jobs, name)(spark, root)
+        assert "BroadcastHashJoin" not in plan_text(df)
+        without = _rows(df)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert with_broadcast == without
