@@ -44,7 +44,8 @@ def _counted_write(spark: SparkSession, df: DataFrame, path: str, **options) ->
 
 
 def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
-                  tables: Sequence[TableSpec] = RAW_TABLES, max_concurrent: int = 4) -> DataFrame:
+                  tables: Sequence[TableSpec] = RAW_TABLES, max_concurrent: int = 4,
+                  verify_first: bool = False) -> DataFrame:
     """Load each raw table's text shards into its bronze Parquet table.
 
     Tables are read by suffix with every column as text named by position;
@@ -53,9 +54,16 @@ def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
     is written and leaves every bronze table untouched.  The writes then run
     up to ``max_concurrent`` at a time, in table order; when one fails, no
     further table is started and the first failing table in table order is
-    raised.  Returns (table, rows).
+    raised.  A line of the wrong width fails its table's write after Spark
+    has cleared the old table; ``verify_first`` parses every shard once
+    before any write, so such a line also leaves all bronze tables untouched,
+    at the cost of a second parse.  Returns (table, rows).
     """
     reads = [(spec, read_raw_text(spark, source_folder, spec)) for spec in tables]
+    if verify_first:
+        # Touch every column: a plain count lets the CSV reader skip parsing.
+        run_together([(lambda r=raw: r.agg(*[F.count(c) for c in r.columns]).collect()) for _, raw in reads],
+                     max_concurrent)
 
     def load(spec: TableSpec, raw: DataFrame):
         def task() -> int:

@@ -87,3 +87,14 @@ def test_round_trip_through_spark_writer(spark, scratch_dir):
     back = read_raw_text(spark, scratch_dir, three).toDF("a", "b", "c")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, src.collect()), key=str)
     assert back.where(F.col("a") == "  padded ").count() == 1
+
+
+def test_verify_first_keeps_bronze_on_a_width_error(spark, scratch_dir):
+    write_bytes(scratch_dir, "p.PAIRCSV", b'"1";"2"\n')
+    store = LayerStore(os.path.join(scratch_dir, "warehouse"))
+    ingest_bronze(spark, scratch_dir, store, tables=(PAIR,))
+    # A deliberately malformed line for the test: three fields where two are expected.
+    write_bytes(scratch_dir, "q.PAIRCSV", b'"1";"2";"3"\n')
+    with pytest.raises(Exception):
+        ingest_bronze(spark, scratch_dir, store, tables=(PAIR,), verify_first=True)
+    assert spark.read.parquet(store.path(BRONZE, "pairs")).count() == 1
