@@ -1,21 +1,18 @@
 """Graph operators over edge DataFrames, iterated with DataFrame joins.
 
-Each round's result is cut from its lineage with a reliable checkpoint in the
-session's checkpoint folder, so a lost executor recomputes at most one round
-and plans stay short however many rounds run.
+Each round's result is written to the session's checkpoint folder, so a lost
+executor recomputes at most one round and plans stay short however many rounds
+run.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.sources.work import require_checkpoint_dir
-
-log = logging.getLogger(__name__)
+from cadastra.sources.work import WorkTable, require_checkpoint_dir, save_work
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -39,8 +36,18 @@ def _same_edges(a: DataFrame, b: DataFrame, fa: tuple, fb: tuple) -> bool:
     return a.exceptAll(b).limit(1).count() == 0
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 200) -> DataFrame:
+def _with_smallest(edges: DataFrame) -> tuple[DataFrame, WorkTable]:
+    """Join to each edge the smallest neighbour ``m`` of its ``src``.
+
+    The minima are written first.  Both sides of the join then come straight
+    from a shuffle of stored rows, which is what lets adaptive execution split
+    the edges of a node that has a large share of them.
+    """
+    smallest = save_work(edges.groupBy("src").agg(F.min("dst").alias("m")), "smallest-neighbour")
+    return edges.join(smallest.frame, "src"), smallest
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` ids.  The
@@ -48,39 +55,32 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     "Connected Components in MapReduce and Beyond" (SoCC 2014): every node is
     re-linked to the smallest id it has seen, which converges in a
     logarithmic number of rounds and never builds all pairs of a component.
-    ``max_rounds`` only guards against a non-converging input: reaching it
-    raises instead of returning partial labels.
-    Each step is an aggregation and a join on the node id; adaptive execution
-    splits the skewed partitions of high-degree nodes.
+    Each round's tables are removed once the next round is written.
     """
-    require_checkpoint_dir(spark)
-    e = _undirected(edges).checkpoint()
-    fingerprint = _fingerprint(e)
-    for round_no in range(max_rounds):
+    e = save_work(_undirected(edges), "edges")
+    fingerprint = _fingerprint(e.frame)
+    while True:
         # Large star: link every larger neighbour of u to m(u), the smallest
         # id among u and its neighbours.  Each new edge (v, m(u)) has v > m(u).
-        m = e.groupBy("src").agg(F.min("dst").alias("m"))
-        m = m.withColumn("m", F.least("m", "src"))
-        directed = (e.join(m, "src").where(F.col("dst") > F.col("src"))
-                    .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+        joined, m = _with_smallest(e.frame)
+        directed = save_work(joined.where(F.col("dst") > F.col("src"))
+                             .select(F.col("dst").alias("src"), F.least("m", "src").alias("dst")).distinct(),
+                             "large-star")
         # Small star: link u and its smaller neighbours to the smallest of
         # them.  The large-star edges already point from larger to smaller.
-        m2 = directed.groupBy("src").agg(F.min("dst").alias("m"))
-        small = (directed.join(m2, "src").select(F.col("dst").alias("src"), "m")
-                 .unionByName(m2.select("src", "m"))
-                 .where(F.col("src") != F.col("m"))
-                 .select("src", F.col("m").alias("dst")))
-        new_e = _undirected(small).checkpoint()
-        new_fingerprint = _fingerprint(new_e)
-        changed = not _same_edges(new_e, e, new_fingerprint, fingerprint)
+        joined, m2 = _with_smallest(directed.frame)
+        small = (joined.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+                 .unionByName(m2.frame.select("src", F.col("m").alias("dst"))))
+        new_e = save_work(_undirected(small), "edges")
+        new_fingerprint = _fingerprint(new_e.frame)
+        changed = not _same_edges(new_e.frame, e.frame, new_fingerprint, fingerprint)
+        for table in (e, m, directed, m2):
+            table.drop()
         e, fingerprint = new_e, new_fingerprint
-        log.info("connected components: round %d, changed=%s", round_no + 1, bool(changed))
         if not changed:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every component is a star around its smallest id.
-    labels = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
+    labels = e.frame.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     out = nodes.select("id").distinct().join(labels.withColumnRenamed("src", "id"), "id", "left")
     return out.select("id", F.coalesce("component", "id").alias("component"))
 
