@@ -26,7 +26,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from cadastra.llm.batches import with_text_columns
 
 #: Entries a worker keeps for words it has met; beyond it, it forgets those it met longest ago.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 #: Texts whose characters keep their case pair, composition and class in every
 #: Unicode version: ASCII but for most control characters, and Latin letters and signs to U+017E.
 PLAIN = re.compile(r"[\t-\r -~\xa0-\xff\u0100-\u012f\u0131\u0134-\u0148\u014a-\u017e\u2010-\u2027]*")
@@ -50,7 +50,8 @@ class Recent(dict):
     def lacking(self, keys: Iterable) -> list:
         """Make room, bring back what was kept of ``keys``, and return the rest."""
         if len(self) > self.size // 2:
-            self.old = dict(self)
+            self.old.clear()
+            self.old.update(self)
             self.clear()
         missing = []
         for k in keys:

@@ -14,27 +14,35 @@ table beside it tells how many tokens come before each shard.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.batches import slices
-from cadastra.llm.bpe import Recent
+from cadastra.llm.bpe import PLAIN, Recent
 from cadastra.sources.work import work_folder
 
 SHARD_TOKENS = 1 << 22
-CACHED_CHUNKS = 800_000
+CACHED_PIECES = 400_000
 END_ID = 2
 RANK_STEP = 512
 
-SPACE_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-SPACE_RUNS = [x for c in range(0x3001) if chr(c).isspace() for x in (chr(c) + " ", " " + chr(c))]
+def _latin(kind: str) -> str:
+    """The characters of ``PLAIN`` texts that are of a Unicode kind."""
+    return "".join(c for c in map(chr, range(0x180)) if regex.match(rf"\p{{{kind}}}", c))
+
+
+#: How a byte-level vocabulary of this kind splits a ``PLAIN`` text before merging.
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^\\s{0}{1}]+|\\s+(?!\\S)|\\s+".format(_latin("L"), _latin("N")))
 SHARD_SCHEMA = ("part int, shard int, n_tokens bigint, ids array<bigint>, ends array<bigint>, "
                 "planes array<binary>, ones array<binary>")
 
@@ -130,32 +138,31 @@ class LibraryEncoder:
     """Whole-text encoding with the tokenizers library that encodes a repeated
     word once.
 
-    Byte-level pre-tokenisation never joins text across a single space between
-    two other characters, so a text is cut there and each piece, with the space
-    before it, is encoded by itself.
+    Merges never cross the pieces into which the vocabulary's pattern splits a
+    text, so each distinct piece is encoded by itself.  Texts with special
+    tokens or with characters outside ``PLAIN`` go to the library as they are.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known = Recent(CACHED_CHUNKS)
+        self.known = Recent(CACHED_PIECES)
+
+    def _each(self, texts: Sequence[str]) -> list[bytes]:
+        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            pieces = SPACE_BETWEEN.split(text) if any(r in text for r in SPACE_RUNS) else text.split(" ")
-            pieces[0] = (pieces[0],)  # has no space before it
-            split.append(pieces)
-        new = self.known.lacking({p for s in split for p in s})
-        encoded = self.library.encode_batch_fast([p[0] if isinstance(p, tuple) else " " + p for p in new],
-                                                 add_special_tokens=False)
-        for piece, e in zip(new, encoded, strict=True):
-            self.known[piece] = np.array(e.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, s)) for s in split]
+        split = [PIECES.findall(t) if "<|" not in t and PLAIN.fullmatch(t) else None for t in texts]
+        new = self.known.lacking({p for s in split if s for p in s})
+        self.known.update(zip(new, self._each(new), strict=True))
+        return [self._each([t])[0] if s is None else b"".join(map(self.known.__getitem__, s))
+                for t, s in zip(texts, split, strict=True)]
 
 
 @cache
