@@ -63,6 +63,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray, digits: int) -> WaveletMatrix:
         planes, ones = [], []
+        values = values.astype(np.uint16 if digits <= 16 else np.uint32)
         for digit in reversed(range(digits)):
             bits = (values >> digit & 1).astype(bool)
             packed = np.packbits(bits)
@@ -125,13 +126,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane to the first."""
-        values = np.zeros(self.size, dtype="<u4")
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.size, dtype=kind)
         for k in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[k], count=self.size).astype(bool)
             before, values = values, np.empty_like(values)
             values[~bits] = before[:self.zeros[k]]
-            values[bits] = before[self.zeros[k]:] | np.uint32(1 << len(self.planes) - 1 - k)
-        return values
+            values[bits] = before[self.zeros[k]:] | kind(1 << len(self.planes) - 1 - k)
+        return values.astype("<u4")
 
 
 class LibraryEncoder:
