@@ -8,7 +8,9 @@ so no table is scanned twice.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from cadastra.plans import gold, quality, silver
 from cadastra.plans.concurrent import run_together
 from cadastra.sources.layers import LayerStore
-from cadastra.sources.parquet import overwrite_parquet, path_exists, write_partitioned_by
+from cadastra.sources.parquet import discard_staged, overwrite_parquet, path_exists, publish_staged, write_partitioned_by
 from cadastra.sources.text import read_raw_text
 from cadastra.tables import (
     ACTIVITY_CODES,
@@ -44,35 +46,36 @@ def _counted_write(spark: SparkSession, df: DataFrame, path: str, **options) ->
 
 
 def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
-                  tables: Sequence[TableSpec] = RAW_TABLES, max_concurrent: int = 4,
-                  verify_first: bool = False) -> DataFrame:
+                  tables: Sequence[TableSpec] = RAW_TABLES, max_concurrent: int = 4) -> DataFrame:
     """Load each raw table's text shards into its bronze Parquet table.
 
     Tables are read by suffix with every column as text named by position;
     each line must have the table's field count.  All reads are resolved
-    first, in table order, so a suffix without files fails before anything
-    is written and leaves every bronze table untouched.  The writes then run
-    up to ``max_concurrent`` at a time, in table order; when one fails, no
-    further table is started and the first failing table in table order is
-    raised.  A line of the wrong width fails its table's write after Spark
-    has cleared the old table; ``verify_first`` parses every shard once
-    before any write, so such a line also leaves all bronze tables untouched,
-    at the cost of a second parse.  Returns (table, rows).
+    first, so a suffix without files fails before anything is written.  The
+    tables are then written to staging folders, up to ``max_concurrent`` at a
+    time, and take their places only when all of them are complete: a bad line
+    in any table leaves every bronze table as it was, and the first failing
+    table in table order is raised.  Returns (table, rows).
     """
     reads = [(spec, read_raw_text(spark, source_folder, spec)) for spec in tables]
-    if verify_first:
-        # Touch every column: a plain count lets the CSV reader skip parsing.
-        run_together([(lambda r=raw: r.agg(*[F.count(c) for c in r.columns]).collect()) for _, raw in reads],
-                     max_concurrent)
+    run = uuid.uuid4().hex
+    staged = {spec.name: store.path(BRONZE, f"_staging-{run}-{spec.name}") for spec in tables}
 
     def load(spec: TableSpec, raw: DataFrame):
         def task() -> int:
-            rows = _counted_write(spark, raw, store.path(BRONZE, spec.name))
+            rows = _counted_write(spark, raw, staged[spec.name])
             log.info("bronze %s: %d rows", spec.name, rows)
             return rows
         return task
 
-    run_together([load(spec, raw) for spec, raw in reads], max_concurrent)
+    try:
+        run_together([load(spec, raw) for spec, raw in reads], max_concurrent)
+    except BaseException:
+        for path in staged.values():
+            discard_staged(spark, path)
+        raise
+    for spec in tables:
+        publish_staged(spark, staged[spec.name], store.path(BRONZE, spec.name))
     return table_row_counts(spark, store, BRONZE, [spec.name for spec in tables])
 
 
@@ -170,18 +173,30 @@ LAYER_ORDER = (BRONZE, SILVER, GOLD)
 STATE_TABLE = "_state"
 
 
-def _read_state(spark: SparkSession, store: LayerStore) -> list[str]:
-    """Layers completed by the last unfinished run, in order."""
+def _source_version(spark: SparkSession, source_folder: str) -> str:
+    """A digest of the source's location and of its files' names, sizes and times."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_folder)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in files.listStatus(folder))
+    return sha256("\n".join([str(files.makeQualified(folder)), *found]).encode()).hexdigest()
+
+
+def _read_state(spark: SparkSession, store: LayerStore, source: str) -> list[str]:
+    """Layers that the last unfinished run over the same source completed, in order."""
     path = store.path(STATE_TABLE, "layers")
     if not path_exists(spark, path):
         return []
-    done = [r["layer"] for r in spark.read.parquet(path).orderBy("step").collect()]
-    return [] if list(done) == list(LAYER_ORDER) else done
+    state = spark.read.parquet(path)
+    if "source" not in state.columns:
+        return []
+    rows = state.orderBy("step").collect()
+    done = [r["layer"] for r in rows if r["source"] == source]
+    return [] if len(done) < len(rows) or done == list(LAYER_ORDER) else done
 
 
-def _write_state(spark: SparkSession, store: LayerStore, done: list[str]) -> None:
-    rows = [(i, layer) for i, layer in enumerate(done)]
-    spark.createDataFrame(rows, "step int, layer string").coalesce(1).write.mode("overwrite").parquet(
+def _write_state(spark: SparkSession, store: LayerStore, done: list[str], source: str) -> None:
+    rows = [(i, layer, source) for i, layer in enumerate(done)]
+    spark.createDataFrame(rows, "step int, layer string, source string").coalesce(1).write.mode("overwrite").parquet(
         store.path(STATE_TABLE, "layers"))
 
 
@@ -189,15 +204,17 @@ def run_all_layers(spark: SparkSession, source_folder: str, store: LayerStore,
                    stop_after: str | None = None) -> DataFrame:
     """Run bronze, silver and gold in order, resuming an interrupted run.
 
-    A small state table records the layers the current run has completed;
-    a rerun after a stop skips them and continues with the next layer, and a
-    finished run makes the next call start over.  Every layer replaces whole
+    A small state table records the layers the current run has completed, and
+    from which source files; a rerun after a stop skips them and continues with
+    the next layer.  A finished run, another source folder or a changed file
+    makes the next call start over.  Every layer replaces whole
     tables with deterministic content, so resuming gives the same marts as an
     uninterrupted run.  A failing layer raises, leaving earlier layers'
     outputs in place.  ``stop_after`` ends the run after the named layer and
     returns the completed layers as (step, layer) instead of the marts.
     """
-    done = _read_state(spark, store)
+    source = _source_version(spark, source_folder)
+    done = _read_state(spark, store, source)
     for layer in LAYER_ORDER:
         if layer in done:
             log.info("layer %s already completed in this run; skipping", layer)
@@ -209,9 +226,9 @@ def run_all_layers(spark: SparkSession, source_folder: str, store: LayerStore,
         else:
             refresh_gold(spark, store)
         done.append(layer)
-        _write_state(spark, store, done)
+        _write_state(spark, store, done, source)
         if stop_after == layer and layer != GOLD:
-            return spark.read.parquet(store.path(STATE_TABLE, "layers"))
+            return spark.read.parquet(store.path(STATE_TABLE, "layers")).select("step", "layer")
     return read_gold_summary(spark, store)
 
 

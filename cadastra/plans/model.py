@@ -36,7 +36,8 @@ def closure_features(est: DataFrame, extract_date: str = EXTRACT_DATE) -> DataFr
         state_of().alias("uf"),
         "cod_cnaes",
         F.substring("cod_cnaes", 1, 2).alias("division"),
-        (F.col("identificador_mtz_fil") == F.lit("1")).cast("double").alias("head_office"),
+        # A row that doesn't say what it is counts as a branch.
+        F.col("identificador_mtz_fil").eqNullSafe(F.lit("1")).cast("double").alias("head_office"),
         (F.datediff(F.lit(extract_date).cast("date"), "dt_inicio") / F.lit(365.25)).alias("age_years"),
         F.when(st == F.lit(STATUS_CLOSED), 1.0).when(st == F.lit(STATUS_ACTIVE), 0.0).alias("label"),
     )

@@ -34,15 +34,21 @@ def read_raw_text(spark: SparkSession, folder: str, spec: TableSpec, *,
 
     Columns are text named by position.  When the table's width is known each
     line must have exactly that many fields, otherwise the read fails instead
-    of padding or truncating rows.  ``infer_types`` samples the data for column
-    types instead; it strips leading zeros from codes, so it is opt-in.
+    of padding or truncating rows; when it is not, the first line sets it.
+    ``infer_types`` takes the column types from the data instead; it strips
+    leading zeros from codes, so it is opt-in.
     ``multi_line`` allows quoted newlines at the cost of file splitting.  The
     glob lives in the path, so a suffix without files fails the read.
     """
     reader = spark.read.options(**RAW_TEXT_OPTIONS).option("multiLine", str(multi_line).lower())
     path = shard_glob(folder, spec.suffix)
     if infer_types:
-        return reader.option("inferSchema", "true").csv(path)
+        # The inferred types are read back under the table's own width, so that no line loses or gains a field.
+        types = [f.dataType for f in reader.option("inferSchema", "true").csv(path).schema]
+        if spec.width is not None:
+            types = (types + [StringType()] * spec.width)[:spec.width]
+        schema = StructType([StructField(f"_c{i}", t, True) for i, t in enumerate(types)])
+        return reader.option("inferSchema", "false").option("mode", "FAILFAST").schema(schema).csv(path)
     if spec.width is None:
-        return reader.csv(path)
+        return reader.option("mode", "FAILFAST").schema(reader.csv(path).schema).csv(path)
     return reader.option("mode", "FAILFAST").schema(raw_text_schema(spec.width)).csv(path)

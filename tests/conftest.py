@@ -51,9 +51,3 @@ def sf01(data_dir) -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="cadastra-run-")
-
-
-def rows(df, order=None):
-    """Collect a small result as plain tuples, sorted for order-free checks."""
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((v is None, v) for v in t)) if order is None else out

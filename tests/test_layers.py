@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,18 @@ def test_run_all_layers_equals_direct_marts_and_resumes(spark, shards, sf001, tm
     assert _published(spark, resumed) == expected
 
 
+def test_a_stopped_run_starts_over_when_the_source_changes(spark, shards, tmp_path):
+    other = str(tmp_path / "later")
+    shutil.copytree(shards, other)
+    for path in sorted(glob.glob(os.path.join(other, "*.ESTABELE")))[1:]:
+        os.remove(path)
+    fresh, changed = LayerStore(str(tmp_path / "fresh")), LayerStore(str(tmp_path / "changed"))
+    layers.run_all_layers(spark, other, fresh)
+    layers.run_all_layers(spark, shards, changed, stop_after=layers.BRONZE)
+    layers.run_all_layers(spark, other, changed)
+    assert _published(spark, changed) == _published(spark, fresh)
+
+
 def test_marts_are_single_sorted_files_with_consistent_totals(spark, shards, tmp_path):
     store = LayerStore(str(tmp_path))
     layers.run_all_layers(spark, shards, store)

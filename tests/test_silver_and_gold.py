@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows
 from pyspark.sql import functions as F
 
 import registry_rows as R
+from registry_rows import rows
 from cadastra.plans import gold, quality, silver
 from cadastra.tables import ACTIVITY_CODES, MUNICIPALITIES
 

@@ -89,12 +89,24 @@ def test_round_trip_through_spark_writer(spark, scratch_dir):
     assert back.where(F.col("a") == "  padded ").count() == 1
 
 
-def test_verify_first_keeps_bronze_on_a_width_error(spark, scratch_dir):
+def test_a_bad_line_leaves_every_bronze_table_as_it_was(spark, scratch_dir):
+    other = TableSpec("others", "OTHCSV", ("a",))
     write_bytes(scratch_dir, "p.PAIRCSV", b'"1";"2"\n')
+    write_bytes(scratch_dir, "o.OTHCSV", b'"1"\n')
     store = LayerStore(os.path.join(scratch_dir, "warehouse"))
-    ingest_bronze(spark, scratch_dir, store, tables=(PAIR,))
+    ingest_bronze(spark, scratch_dir, store, tables=(PAIR, other))
     # A deliberately malformed line for the test: three fields where two are expected.
     write_bytes(scratch_dir, "q.PAIRCSV", b'"1";"2";"3"\n')
+    write_bytes(scratch_dir, "o2.OTHCSV", b'"2"\n')
     with pytest.raises(Exception):
-        ingest_bronze(spark, scratch_dir, store, tables=(PAIR,), verify_first=True)
-    assert spark.read.parquet(store.path(BRONZE, "pairs")).count() == 1
+        ingest_bronze(spark, scratch_dir, store, tables=(PAIR, other))
+    assert store.read(spark, BRONZE, "pairs").count() == store.read(spark, BRONZE, "others").count() == 1
+    assert sorted(os.listdir(os.path.join(scratch_dir, "warehouse", BRONZE))) == ["others", "pairs"]
+
+
+@pytest.mark.parametrize("line", [b'"1"\n', b'"1";"2";"3"\n'])
+def test_inferred_types_fail_on_a_line_of_another_width(spark, scratch_dir, line):
+    write_bytes(scratch_dir, "p.PAIRCSV", b'"1";"2"\n')
+    write_bytes(scratch_dir, "q.PAIRCSV", line)  # deliberately malformed for the test
+    with pytest.raises(Exception):
+        read_raw_text(spark, scratch_dir, PAIR, infer_types=True).collect()
