@@ -37,7 +37,10 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--source", required=True, help="folder of raw text shards")
         p.add_argument("--root", required=True, help="root of the bronze, silver and gold layers")
     for name in ("silver", "gold"):
-        sub.add_parser(name).add_argument("--root", required=True)
+        p = sub.add_parser(name)
+        p.add_argument("--root", required=True)
+        if name == "silver":
+            p.add_argument("--table", action="append", help="rebuild only this table; may be repeated")
     rep = sub.add_parser("report")
     rep.add_argument("name", choices=_report_names())
     rep.add_argument("--raw", required=True, help="folder of raw tables as <name>.parquet")
@@ -53,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "bronze":
         result = layers.ingest_bronze(spark, args.source, store)
     elif args.command == "silver":
-        result = layers.refresh_silver(spark, store)
+        result = layers.refresh_silver(spark, store, tables=args.table)
     elif args.command == "gold":
         result = layers.refresh_gold(spark, store)
     else:

@@ -485,7 +485,7 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return quality.layer_row_counts([
         ("establishments", t.establishments(), t.valid_establishments()),
-        ("companies", t.companies(), t.silver_companies()),
+        ("companies", t.companies(), t.company_roots()),
         ("municipalities", t.raw_spec(MUNICIPALITIES), t.silver_municipalities()),
         ("activity_codes", t.raw_spec(ACTIVITY_CODES), t.silver_activities()),
         ("status_reasons", t.raw_spec(STATUS_REASONS), t.silver_reasons()),

@@ -113,10 +113,10 @@ QUARANTINE = "establishments_rejected"
 
 def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishments_by_state: bool = False,
                    partition_establishments_by_state: bool = False, max_concurrent: int = 4,
-                   include_partners_and_legal_natures: bool = False) -> DataFrame:
-    """Rebuild the seven silver tables from bronze, in turn, and keep the
-    rejected establishment rows, unchanged and tagged with the first rule
-    they fail, as the table ``establishments_rejected``.
+                   include_partners_and_legal_natures: bool = False, tables: Sequence[str] | None = None) -> DataFrame:
+    """Rebuild the seven silver tables from bronze, or only those that
+    ``tables`` names, and keep the rejected establishment rows, unchanged and
+    tagged with the first rule they fail, as the table ``establishments_rejected``.
 
     ``cluster_establishments_by_state`` hash-partitions establishments by
     ``uf`` before writing and ``partition_establishments_by_state`` writes one
@@ -133,7 +133,12 @@ def refresh_silver(spark: SparkSession, store: LayerStore, cluster_establishment
 
     tasks = []
     extra = EXTRA_SILVER_JOBS if include_partners_and_legal_natures else ()
-    for spec, clean in SILVER_JOBS + extra:
+    chosen = SILVER_JOBS + extra
+    if tables is not None:
+        chosen = [j for j in SILVER_JOBS + EXTRA_SILVER_JOBS if j[0].name in tables]
+        if unknown := set(tables) - {spec.name for spec, _ in chosen}:
+            raise ValueError(f"no such silver tables: {sorted(unknown)}")
+    for spec, clean in chosen:
         options = {}
         if spec is ESTABLISHMENTS and cluster_establishments_by_state:
             options["cluster_by"] = ["uf"]

@@ -13,6 +13,7 @@ from cadastra.operators.cleaning import (
     rule_counts,
 )
 from cadastra.plans.silver import clean_companies, company_rules, establishment_rules
+from cadastra.sources.work import save_work
 from cadastra.tables import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, ESTABLISHMENT_KEY, STATUS_ACTIVE
 
 
@@ -80,10 +81,13 @@ def repeated_establishment_keys(raw: DataFrame) -> DataFrame:
     only the three key columns.  Only the rows of those keys are then grouped
     by all 30 columns to count versions; when the repeated keys are few
     enough, Spark broadcasts them and the other rows never leave their scan.
+    They are stored first, so that otherwise Spark can split the rows of a key
+    that repeats very often over several tasks.
     """
     named = name_columns(raw, ESTABLISHMENT_COLUMNS)
     key = list(ESTABLISHMENT_KEY)
-    repeated = named.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    counts = named.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = save_work(counts.where(F.col("rows") >= 2), "repeated-keys").frame
     rows_of_repeated = named.join(repeated.select(*key), key, "left_semi")
     versions = rows_of_repeated.groupBy(*ESTABLISHMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     counted = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadastra.operators.cleaning import name_columns
 from cadastra.plans import silver
 from cadastra.sources.layers import LayerStore
 from cadastra.sources.parquet import path_exists
@@ -19,6 +20,7 @@ from cadastra.tables import (
     MUNICIPALITIES,
     PARTNERS,
     QUALIFICATIONS,
+    RAW_TABLES,
     STATUS_REASONS,
     TableSpec,
 )
@@ -74,6 +76,9 @@ class RawTables:
     def silver_companies(self) -> DataFrame:
         return silver.clean_companies(self.companies())
 
+    def company_roots(self) -> DataFrame:
+        return silver.company_roots(self.companies())
+
     def silver_partners(self) -> DataFrame:
         return silver.clean_partners(self.partners())
 
@@ -119,7 +124,8 @@ class LayeredTables(RawTables):
     def raw(self, name: str) -> DataFrame:
         if name == UPDATES_NAME:
             return super().raw(name)
-        return self.store.read(self.spark, "bronze", name)
+        columns = next(s.columns for s in RAW_TABLES if s.name == name)
+        return name_columns(self.store.read(self.spark, "bronze", name), columns)
 
     def _silver(self, name: str) -> DataFrame | None:
         path = self.store.path("silver", name)
@@ -133,6 +139,9 @@ class LayeredTables(RawTables):
         df = self._silver(COMPANIES.name)
         return super().silver_companies() if df is None else df
 
+    def company_roots(self) -> DataFrame:
+        return self.silver_companies().select("cnpj")
+
     def silver_partners(self) -> DataFrame:
         df = self._silver(PARTNERS.name)
         return super().silver_partners() if df is None else df

@@ -97,6 +97,17 @@ def company_rules() -> list[Rule]:
     ]
 
 
+def validate_companies(raw: DataFrame) -> DataFrame:
+    """Raw companies passing every rule, columns named but still text."""
+    return apply_rules(name_columns(raw, COMPANIES.columns), company_rules())
+
+
+def company_roots(raw: DataFrame) -> DataFrame:
+    """The root of every silver company, once; cheaper than the whole rows when
+    only their number matters."""
+    return validate_companies(raw).select("cnpj").distinct()
+
+
 def clean_companies(raw: DataFrame) -> DataFrame:
     """Silver companies: validate, keep one row per root, parse share capital.
 
@@ -104,10 +115,8 @@ def clean_companies(raw: DataFrame) -> DataFrame:
     row.  Per ``cnpj`` (NULL being one key) the kept row is the first by the
     raw text of the other columns, ascending, NULLs last.
     """
-    named = name_columns(raw, COMPANIES.columns)
-    valid = apply_rules(named, company_rules())
     rest = [c for c in COMPANIES.columns if c != "cnpj"]
-    chosen = first_per_key(valid, ["cnpj"], ascending_nulls_last(rest))
+    chosen = first_per_key(validate_companies(raw), ["cnpj"], ascending_nulls_last(rest))
     return chosen.withColumn("capital_social", decimal_comma_number("capital_social"))
 
 

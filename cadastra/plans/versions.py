@@ -108,9 +108,14 @@ def status_transition_matrix(changes: DataFrame) -> DataFrame:
 
 def new_establishments_in_update(raw_base: DataFrame, updates: DataFrame) -> DataFrame:
     """Keys of valid update rows absent from every raw base row, per state and
-    opening month."""
-    known = raw_base.select(*ESTABLISHMENT_KEY).distinct()
-    fresh = type_establishments(updates).join(known, list(ESTABLISHMENT_KEY), "left_anti")
+    opening month.
+
+    The base is first reduced to the keys that the later extract carries, so
+    its other keys are not shuffled when those fit a broadcast.
+    """
+    key = list(ESTABLISHMENT_KEY)
+    known = raw_base.select(*key).join(updates.select(*key).distinct(), key, "left_semi").distinct()
+    fresh = type_establishments(updates).join(known, key, "left_anti")
     return fresh.groupBy(state_of().alias("uf"), month_label("dt_inicio").alias("ano_mes")).agg(
         F.count_distinct(*ESTABLISHMENT_KEY).alias("establishments"))
 

@@ -56,32 +56,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _files(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system of ``path``, and ``path`` as its Path object."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
-
-
 def publish_staged(spark: SparkSession, staged: str, path: str) -> None:
-    """Put the finished table at ``staged`` in the place of the one at ``path``.
-
-    The old table is renamed first and removed only when the new one stands.
-    """
-    files, target = _files(spark, path)
-    new, old = _files(spark, staged)[1], _files(spark, f"{staged}-replaced")[1]
-    had = files.exists(target)
-    files.mkdirs(target.getParent())
-    if had and not files.rename(target, old):
-        raise OSError(f"cannot replace {path}")
-    if not files.rename(new, target):
-        if had:
-            files.rename(old, target)
-        raise OSError(f"cannot publish {path}")
-    if had:
-        files.delete(old, True)
+    """Replace the table at ``path`` with the finished one at ``staged``, and
+    remove the latter."""
+    overwrite_parquet(spark.read.parquet(staged), path)
+    discard_staged(spark, staged)
 
 
 def discard_staged(spark: SparkSession, staged: str) -> None:
-    """Remove a staged table that this run wrote and will not publish."""
-    files, target = _files(spark, staged)
-    files.delete(target, True)
+    """Remove a staged table, which the same run wrote."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -13,7 +13,7 @@ from cadastra.plans import gold, layers
 from plan_text import plan_text
 from cadastra.plans.registry import RawTables
 from cadastra.sources.layers import LayerStore
-from cadastra.tables import RAW_TABLES
+from cadastra.tables import MUNICIPALITIES, RAW_TABLES
 
 WRITE = {"sep": ";", "encoding": "ISO-8859-1", "quote": '"', "escape": '"', "quoteAll": "true",
          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -165,6 +165,15 @@ def test_silver_keeps_rejected_rows_and_can_partition_by_state(spark, shards, sf
     assert back.exceptAll(est).count() == 0 and est.exceptAll(back).count() == 0
 
 
+def test_one_silver_table_is_rebuilt_on_its_own(spark, shards, tmp_path):
+    store = LayerStore(str(tmp_path))
+    layers.ingest_bronze(spark, shards, store)
+    assert [r["table"] for r in layers.refresh_silver(spark, store, tables=["companies"]).collect()] == ["companies"]
+    assert os.listdir(store.path(layers.SILVER, "")) == ["companies"]
+    with pytest.raises(ValueError):
+        layers.refresh_silver(spark, store, tables=["company"])
+
+
 def test_status_history_rerun_gives_same_rows(spark, sf001, tmp_path):
     from cadastra.plans import versions
     t = RawTables(spark, sf001)
@@ -186,7 +195,7 @@ def test_layer_jobs_log_row_counts(spark, shards, tmp_path, caplog):
 
 
 def test_reports_read_the_same_from_written_layers(spark, shards, sf001, tmp_path):
-    from cadastra.plans import companies, partners, states
+    from cadastra.plans import companies, partners, quality, states, versions
     from cadastra.plans.registry import LayeredTables
     store = LayerStore(str(tmp_path))
     layers.ingest_bronze(spark, shards, store)
@@ -211,5 +220,10 @@ def test_reports_read_the_same_from_written_layers(spark, shards, sf001, tmp_pat
                 companies.capital_by_state(layered.silver_companies(), layered.valid_establishments()))
     assert same(partners.partners_by_role(raw.silver_partners(), raw.silver_roles()),
                 partners.partners_by_role(layered.silver_partners(), layered.silver_roles()))
+    assert same(quality.orphan_codes(raw.valid_establishments(), raw.raw_spec(MUNICIPALITIES), "cod_municipio"),
+                quality.orphan_codes(layered.valid_establishments(), layered.raw_spec(MUNICIPALITIES), "cod_municipio"))
+    assert same(versions.new_establishments_in_update(raw.establishments(), raw.validated_updates()),
+                versions.new_establishments_in_update(layered.establishments(), layered.validated_updates()))
+    assert raw.company_roots().count() == layered.company_roots().count()
     assert same(raw.validated_updates(), layered.validated_updates())
     assert same(raw.validated_establishments(), layered.validated_establishments())
