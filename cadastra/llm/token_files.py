@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.batches import slices
-from cadastra.llm.bpe import PLAIN, Recent
+from cadastra.llm.bpe import PLAIN, Recent, byte_symbols
 from cadastra.sources.work import work_folder
 
 SHARD_TOKENS = 1 << 22
@@ -141,8 +141,9 @@ class LibraryEncoder:
     word once.
 
     Merges never cross the pieces into which the vocabulary's pattern splits a
-    text, so each distinct piece is encoded by itself.  Texts with special
-    tokens or with characters outside ``PLAIN`` go to the library as they are.
+    text, so each distinct piece goes to the library's merge model by itself.
+    Texts with special tokens or with characters outside ``PLAIN`` go to the
+    library as they are.
     """
 
     def __init__(self, path: str):
@@ -152,18 +153,23 @@ class LibraryEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
+        self.symbols = dict(enumerate(byte_symbols()))
         self.known = Recent(CACHED_PIECES)
 
-    def _each(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+    def _piece(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+
+    def _text(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [PIECES.findall(t) if "<|" not in t and PLAIN.fullmatch(t) else None for t in texts]
-        new = self.known.lacking({p for s in split if s for p in s})
-        self.known.update(zip(new, self._each(new), strict=True))
-        return [self._each([t])[0] if s is None else b"".join(map(self.known.__getitem__, s))
+        new = self.known.lacking(set().union(*filter(None, split)))
+        self.known.update({p: self._piece(p) for p in new})
+        return [self._text(t) if s is None else b"".join(map(self.known.__getitem__, s))
                 for t, s in zip(texts, split, strict=True)]
 
 
