@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadastra.functions import fixed_digits, state_of
 from cadastra.operators.aggregates import join_lookup
 from cadastra.operators.graph import connected_components, reachable_ancestors
-from cadastra.sources.work import require_checkpoint_dir
+from cadastra.sources.work import require_checkpoint_dir, save_work
 from cadastra.tables import STATUS_ACTIVE
 
 FIRM, PERSON, FOREIGNER = "1", "2", "3"
@@ -121,19 +121,21 @@ def company_groups(spark: SparkSession, partners: DataFrame) -> DataFrame:
     table.  The components of these links are the groups; a group's id is
     its smallest root.  The four columns the links need are de-duplicated and
     checkpointed once, since nodes, shared partners and stakes all read them.
+    The hubs and the group sizes are stored before they are joined, so that
+    Spark can split a partner or a group that holds a large share of the rows.
     """
     require_checkpoint_dir(spark)
     partners = partners.select("cnpj", "identificador_socio", "nome_socio", "cpf_cnpj_socio").distinct().checkpoint()
     nodes = partners.select(F.col("cnpj").alias("id")).distinct()
     seats = with_identity(partners).select("cnpj", "partner_doc", "partner_name").distinct()
-    hubs = seats.groupBy("partner_doc", "partner_name").agg(F.min("cnpj").alias("hub"))
+    hubs = save_work(seats.groupBy("partner_doc", "partner_name").agg(F.min("cnpj").alias("hub")), "partner-hubs").frame
     shared = seats.join(hubs, ["partner_doc", "partner_name"]).select(
         F.col("cnpj").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
     stakes = corporate_links(partners).join(nodes.withColumnRenamed("id", "holder_root"), "holder_root",
                                             "left_semi")
     edges = shared.unionByName(stakes.select(F.col("cnpj").alias("src"), F.col("holder_root").alias("dst")))
     labels = connected_components(spark, nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = save_work(labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes").frame
     return labels.join(sizes, "component").select(
         F.col("id").alias("cnpj"), F.col("component").alias("group_id"), "group_size")
 
