@@ -47,12 +47,15 @@ class Recent(dict):
         super().__init__()
         self.size, self.old = size, {}
 
-    def lacking(self, keys: Iterable) -> list:
-        """Make room, bring back what was kept of ``keys``, and return the rest."""
+    def make_room(self) -> None:
         if len(self) > self.size // 2:
             self.old.clear()
             self.old.update(self)
             self.clear()
+
+    def lacking(self, keys: Iterable) -> list:
+        """Make room, bring back what was kept of ``keys``, and return the rest."""
+        self.make_room()
         missing = []
         for k in keys:
             if k not in self:

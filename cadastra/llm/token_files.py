@@ -71,7 +71,7 @@ class WaveletMatrix:
                 if len(packed) else np.zeros(0, np.uint32)
             planes.append(packed.tobytes())
             ones.append(np.concatenate(([0], np.cumsum(steps))).astype("<u4").tobytes())
-            values = np.concatenate((values[~bits], values[bits]))
+            values = np.concatenate((values.compress(~bits), values.compress(bits)))
         return cls(len(values), planes, ones)
 
     def _rank(self, level: int, end: int) -> int:
@@ -136,6 +136,22 @@ class WaveletMatrix:
         return values.astype("<u4")
 
 
+class Pieces(Recent):
+    """Token ids of pieces, found with the merge model when first asked for."""
+
+    def __init__(self, size: int, model):
+        super().__init__(size)
+        self.tokenize, self.symbols = model.tokenize, dict(enumerate(byte_symbols()))
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.old.get(piece)
+        if ids is None:
+            symbols = piece.encode().decode("latin-1").translate(self.symbols)
+            ids = array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class LibraryEncoder:
     """Whole-text encoding with the tokenizers library that encodes a repeated
     word once.
@@ -153,24 +169,17 @@ class LibraryEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.model = self.library.model
-        self.symbols = dict(enumerate(byte_symbols()))
-        self.known = Recent(CACHED_PIECES)
-
-    def _piece(self, piece: str) -> bytes:
-        symbols = piece.encode().decode("latin-1").translate(self.symbols)
-        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+        self.known = Pieces(CACHED_PIECES, self.library.model)
 
     def _text(self, text: str) -> bytes:
+        if "<|" not in text and PLAIN.fullmatch(text):
+            return b"".join(map(self.known.__getitem__, PIECES.findall(text)))
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        split = [PIECES.findall(t) if "<|" not in t and PLAIN.fullmatch(t) else None for t in texts]
-        new = self.known.lacking(set().union(*filter(None, split)))
-        self.known.update({p: self._piece(p) for p in new})
-        return [self._text(t) if s is None else b"".join(map(self.known.__getitem__, s))
-                for t, s in zip(texts, split, strict=True)]
+        self.known.make_room()
+        return [self._text(t) for t in texts]
 
 
 @cache
