@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 2048
 DATA_BLOCK = 8192
 LEAF_POINTS = 128
+SCORED_ROWS = 1024
 SHRINK = 1.3
 LONG = 2**63 - 1
 
@@ -50,15 +51,21 @@ class CoverTree:
 
     def _node(self, members: np.ndarray, limit: float | None) -> Node:
         """Cover ``members``, the first of which is the centre.  Children have
-        centres further apart than a shrinking radius and cover all within it."""
+        centres further apart than a shrinking radius and cover all within it.
+        Points that would need more children than they could fill leaves are
+        too evenly spread for that; those left over share one leaf."""
         centre = self.points[members[0]]
         away = np.linalg.norm(self.points[members] - centre, axis=1)
         node = Node(centre, float(np.linalg.norm(centre)), float(away.max()), len(self.order), 0)
-        if len(members) <= LEAF_POINTS or node.radius == 0:
+        if len(members) <= LEAF_POINTS or node.radius == 0 or limit == 0:
             self.order = np.concatenate((self.order, members))
         else:
             limit = min(node.radius, limit or node.radius) / SHRINK
+            most = len(members) // LEAF_POINTS
             while len(members):
+                if len(node.children) == most:
+                    node.children.append(self._node(members, 0))
+                    break
                 near = away <= limit
                 node.children.append(self._node(members[near], limit))
                 members = members[~near]
@@ -89,12 +96,14 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, d
     best = np.full((len(queries), k), lowest, dtype=np.int64 if exact else object)
 
     def score(a: Node, b: Node) -> None:
-        found = whole(q_rows[a.first:a.last] @ d_rows[b.first:b.last].T) * n + (n - 1 - d.order[b.first:b.last])
-        found[q_ids[a.first:a.last, None] == data_ids[d.order[b.first:b.last]]] = lowest
-        rows = np.flatnonzero((found > best[a.first:a.last, :1]).any(axis=1))
-        both = np.concatenate((best[a.first + rows], found[rows]), axis=1)
-        both.sort(axis=1)
-        best[a.first + rows] = both[:, -k:]
+        for first in range(b.first, b.last, SCORED_ROWS):
+            some = slice(first, min(first + SCORED_ROWS, b.last))
+            found = whole(q_rows[a.first:a.last] @ d_rows[some].T) * n + (n - 1 - d.order[some])
+            found[q_ids[a.first:a.last, None] == data_ids[d.order[some]]] = lowest
+            rows = np.flatnonzero((found > best[a.first:a.last, :1]).any(axis=1))
+            both = np.concatenate((best[a.first + rows], found[rows]), axis=1)
+            both.sort(axis=1)
+            best[a.first + rows] = both[:, -k:]
 
     def bound(a: Node, b: Node) -> float:
         most = float(a.centre @ b.centre) + a.norm * b.radius + b.norm * a.radius + a.radius * b.radius
