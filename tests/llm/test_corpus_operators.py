@@ -207,3 +207,18 @@ def test_licence_notices_are_found(spark):
     docs = spark.createDataFrame(prose + notices, "doc_id long, text string")
     found = {(r["doc_id"], r["position"], r["family"]) for r in licences.scan_licences(docs).collect()}
     assert found == {(1000, 1, "Apache"), (1001, 0, "MIT")}
+
+
+def test_search_block_finds_the_best_among_clusters_and_spread_points():
+    rng = np.random.default_rng(5)
+    centres = rng.integers(-900, 900, (6, 8))
+    close = centres[rng.integers(0, 6, 900)] + rng.integers(-5, 6, (900, 8))
+    data = np.concatenate((close, rng.integers(-900, 900, (900, 8)))).astype(float)
+    ids = np.arange(len(data))
+    found = {}
+    for query, vec, score in zip(*nearest.search_block(data[::6], ids[::6], data, ids, 5), strict=True):
+        found.setdefault(int(query), set()).add((int(vec), int(score)))
+    for query in ids[::6]:
+        scores = data @ data[query]
+        best = sorted((-int(scores[i]), int(i)) for i in ids if i != query)[:5]
+        assert found[int(query)] == {(i, -s) for s, i in best}
