@@ -209,6 +209,16 @@ def test_licence_notices_are_found(spark):
     assert found == {(1000, 1, "Apache"), (1001, 0, "MIT")}
 
 
+def test_reserved_rights_are_found_in_other_wordings(spark):
+    prose = [(i, f"On day {i} we walked to the old mill.\nIt rained, and the {i} birds were quiet.") for i in range(300)]
+    # Made-up notices, repeated as in a real corpus so that the sampled ordinary text could hold them.
+    said = ["All rights reserved.", "Copyright 2019 Mill Press Ltd. All rights reserved worldwide.", "(c) The Miller family, all rights are reserved."]
+    docs = spark.createDataFrame(prose + [(1000 + i, said[i % 3]) for i in range(30)], "doc_id long, text string")
+    found = {(r["doc_id"], r["family"]) for r in licences.scan_licences(docs).collect()}
+    assert found == {(1000 + i, "All rights reserved") for i in range(30)}
+    assert all(re.search(licences.MAY_LICENSE, notice) for own in licences.NOTICES.values() for notice in own)
+
+
 def test_search_block_finds_the_best_among_clusters_and_spread_points():
     rng = np.random.default_rng(5)
     centres = rng.integers(-900, 900, (6, 8))
