@@ -219,6 +219,23 @@ def test_reserved_rights_are_found_in_other_wordings(spark):
     assert all(re.search(licences.MAY_LICENSE, notice) for own in licences.NOTICES.values() for notice in own)
 
 
+def test_wrapped_notices_are_found(spark):
+    prose = [(i, f"On day {i} we walked to the old mill.\nIt rained, and the {i} birds were quiet.") for i in range(300)]
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction.")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.")
+    notices = [(1000, "A mill.\n\n" + mit), (1001, "#\n" + bsd), (1002, "/*\n" + gpl + "\n */"), (1002, "We ate.\nReleased under the MIT License.\n" + bsd)]
+    docs = spark.createDataFrame(prose + notices, "doc_id long, text string")
+    found = {(r["doc_id"], r["position"], r["paragraph"].count("\n") + 1, r["family"]) for r in licences.scan_licences(docs).collect()}
+    assert {f for f in found if f[3] != "unknown"} == {
+        (1000, 2, 2, "MIT"), (1001, 1, 2, "BSD"), (1002, 1, 3, "GPL"), (1002, 1, 1, "MIT"), (1002, 2, 2, "BSD")}
+    assert len(found) == 5
+
+
 def test_search_block_finds_the_best_among_clusters_and_spread_points():
     rng = np.random.default_rng(5)
     centres = rng.integers(-900, 900, (6, 8))
