@@ -161,6 +161,22 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
             .mapInArrow(meet, "src bigint, dst bigint"))
 
 
+def _groups(own: DataFrame, id_column: str, max_bits: int) -> DataFrame:
+    """The group of every distinct ``fingerprint``: ``component``, which is
+    never null, and ``component_id``, the smallest id in it."""
+    spark = own.sparkSession
+    firsts = save_work(own.groupBy("fingerprint").agg(F.min(id_column).alias("first")), "distinct-fingerprints").frame
+    links = save_work(close_fingerprints(firsts.select("fingerprint"), max_bits).distinct(), "fingerprint-links")
+    ends = links.frame.select(F.col("src").alias("id")).unionByName(links.frame.select(F.col("dst").alias("id")))
+    groups = connected_components(spark, ends, links.frame)
+    members = firsts.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    members = save_work(members, "fingerprint-groups").frame
+    named = members.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Written, so that the documents of one fingerprint can be split over several tasks in a later join.
+    return save_work(members.join(named, "component").select("fingerprint", "component", "component_id"), "group-labels").frame
+
+
 def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The group of every row: its id, ``fingerprint`` and ``component_id``,
@@ -171,33 +187,33 @@ def near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "
     no pairs.  Rows without an id join a group but never name it; the group's
     id is null if no member has one.
     """
-    spark = docs.sparkSession
     own = save_work(add_fingerprints(docs.select(F.col(id_column), F.col(text).alias(free_name([id_column], "text"))),
                                      text=free_name([id_column], "text"), shingle_words=shingle_words,
                                      keep=[id_column]), "fingerprints").frame
-    firsts = save_work(own.groupBy("fingerprint").agg(F.min(id_column).alias("first")), "distinct-fingerprints").frame
-    links = save_work(close_fingerprints(firsts.select("fingerprint"), max_bits).distinct(), "fingerprint-links")
-    ends = links.frame.select(F.col("src").alias("id")).unionByName(links.frame.select(F.col("dst").alias("id")))
-    groups = connected_components(spark, ends, links.frame)
-    members = firsts.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    members = save_work(members, "fingerprint-groups").frame
-    named = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    # Written, so that the documents of one fingerprint can be split over several tasks in the last join.
-    labels = save_work(members.join(named, "component").select("fingerprint", "component_id"), "group-labels").frame
+    labels = _groups(own, id_column, max_bits).select("fingerprint", "component_id")
     return own.join(labels, "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep one row of each group: the one that names it.  Of rows that repeat
-    an id, the smallest text stays.  Of rows without an id, one of each text stays."""
-    groups = near_duplicates(docs, id_column=id_column, text=text, shingle_words=shingle_words, max_bits=max_bits)
-    surplus = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    """Keep one row of each group: the one with the smallest id, and of rows
+    that repeat it, the one whose text has the smallest hash.  Rows without an
+    id come last.  Ids may repeat, also in different groups."""
+    own = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    own = save_work(add_fingerprints(own, shingle_words=shingle_words, keep=["id", "text_hash"]), "fingerprints").frame
+    order = [F.col("id").asc_nulls_last(), F.col("text_hash")]
+
+    def first_of(rows: DataFrame, group: str) -> DataFrame:
+        return rows.withColumn("n", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where("n = 1").drop("n")
+
+    labels = _groups(own, "id", max_bits).select("fingerprint", "component")
+    best = first_of(first_of(own, "fingerprint").join(labels, "fingerprint"), "component")
+    best = save_work(best.select(F.col("id").alias("best_id"), F.col("text_hash").alias("best_hash")), "kept-documents").frame
+    chosen = docs.join(best, docs[id_column].eqNullSafe(best["best_id"]) & (F.xxhash64(docs[text]) == best["best_hash"]), "left_semi")
+    # Rows may also repeat as a whole.
     n = free_name(docs.columns, "n")
-    same = Window.partitionBy(id_column, F.when(F.col(id_column).isNull(), F.xxhash64(text))).orderBy(text)
-    return (docs.join(surplus, id_column, "left_anti").select(*docs.columns)
-            .withColumn(n, F.row_number().over(same)).where(F.col(n) == 1).drop(n))
+    same = Window.partitionBy(id_column, F.xxhash64(text)).orderBy(id_column)
+    return chosen.withColumn(n, F.row_number().over(same)).where(F.col(n) == 1).drop(n)
 
 
 def group_documents(docs: DataFrame) -> DataFrame:

@@ -90,6 +90,13 @@ def test_near_duplicate_groups_match_brute_force(docs, empty):
     assert simhash.group_documents(empty).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    mill, cat, sea = "we walked to the old mill", "the cat sat on the red mat", "a ship sailed over the wide sea"
+    rows = [(1, mill), (2, mill), (2, cat), (3, cat), (None, cat), (None, sea), (None, sea.upper()), (1, mill)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [(0, sea), (1, mill), (2, cat)]
+
+
 @pytest.mark.parametrize("max_bits", [1, 2, 3])
 def test_close_fingerprints_lose_no_link(spark, max_bits):
     rng = np.random.default_rng(max_bits)
