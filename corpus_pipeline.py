@@ -23,8 +23,15 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no learned language."""
-    found = identify_language(docs, learn_profiles(docs.where(~held_out())))
+    """Drop documents without letters and those in no learned language.
+
+    If no language could be learned, as in a corpus without labels, every
+    document with letters stays.
+    """
+    profiles = learn_profiles(docs.where(~held_out()))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).select(docs.columns)
 

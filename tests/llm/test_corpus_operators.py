@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cadastra.llm import bpe, chat, language, licences, mixing, nearest, quality, sharding, simhash, token_files
 
 DOCS = "doc_id long, text string, lang string, source string, extra string, size string, shard string"
@@ -71,6 +72,12 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.predict_languages(empty).count() == 0
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "The old mill", None), (2, "水車", None), (3, "12 34", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(by_id(corpus_pipeline.keep_known_languages(spark, docs, ""))) == {1, 2}
+
+
 def fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
