@@ -26,6 +26,8 @@ from cadastra.llm.batches import with_text_columns
 
 WINDOW = 8
 SYMBOLS = re.compile(r"[#*$%&|<>]")
+#: A letter or mark of a script that puts no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -113,8 +115,22 @@ def _share(texts: pa.Array, pattern: str, of: np.ndarray) -> np.ndarray:
     return pc.count_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) / np.maximum(1, of)
 
 
+def _odd_word_length(texts: pa.Array, m: dict[str, np.ndarray]) -> np.ndarray:
+    """Texts whose words are too short or too long on average.  Texts mostly in
+    scripts without spaces between words cannot have too long ones."""
+    mean = m["word_chars"] / np.maximum(1, m["n_words"])
+    long = np.flatnonzero(mean > 15)
+    if len(long):
+        own = texts.take(pa.array(long))
+        letters = pc.count_substring_regex(own, r"[\p{L}\p{M}]").to_numpy(zero_copy_only=False)
+        long = long[2 * pc.count_substring_regex(own, UNSPACED).to_numpy(zero_copy_only=False) <= letters]
+    odd = mean < 2
+    odd[long] = True
+    return odd
+
+
 RULES = (
-    Rule("word_length", lambda t, m: ~((2 <= (x := m["word_chars"] / np.maximum(1, m["n_words"]))) & (x <= 15))),
+    Rule("word_length", _odd_word_length),
     Rule("symbols", lambda t, m: m["n_symbols"] > 0.25 * m["n_words"]),
     Rule("repeated_lines", lambda t, m: (m["n_dup_lines"] > 2) & (m["n_dup_lines"] > 0.5 * _share(t, "\n", np.ones(len(t))))),
     Rule("capitals", lambda t, m: _share(t, r"\p{Lu}", m["word_chars"]) > 0.5),

@@ -61,6 +61,14 @@ def test_order_of_quality_rules_does_not_change_the_verdict(docs):
     assert sorted(one.collect()) == sorted(other.collect())
 
 
+def test_clean_texts_in_scripts_without_spaces_are_kept(spark):
+    said = {1: "第{}天我们沿着河边的小路走到了那座古老的磨坊。", 2: "{}日目に私たちは川沿いの道を歩いて古い水車小屋へ行きました。",
+            3: "วันที่{}เราเดินไปตามทางริมแม่น้ำจนถึงโรงสีเก่า", 4: "Onday{}wewalkedalongtherivertotheoldmill."}
+    rows = [(i, "\n".join(line.format(k) for k in range(40))) for i, line in said.items()]
+    found = by_id(quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["kept"] for i, r in found.items()} == {1: True, 2: True, 3: True, 4: False}
+
+
 def test_languages_of_held_out_texts(spark, empty):
     said = {"en": "the house and the garden of this man were with them", "fr": "la maison et le jardin de cet homme sont avec eux"}
     rows = [(i, " ".join(said[k].split()[i % 4:]), k) for i in range(80) for k in said]
