@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.bpe import encode_texts
+from cadastra.llm.bpe import encode_and_decode
 from cadastra.llm.jobs import tokenizer_file
 from cadastra.llm.language import UNDETERMINED, held_out, identify_language, learn_profiles
 from cadastra.llm.mixing import mix_sources
@@ -53,9 +53,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document: ``doc_id``, ``source``, ``n_tokens``, ``ids``."""
-    return encode_texts(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id", "source"]).select(
-        "doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document and the digest of the text decoded from
+    them: ``doc_id``, ``source``, ``n_tokens``, ``ids``, ``decoded_sha256``."""
+    return encode_and_decode(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id", "source"]).select(
+        "doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
