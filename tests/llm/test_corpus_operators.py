@@ -203,6 +203,12 @@ def test_trie_encoding_equals_the_library(docs, empty):
     assert bpe.digest_encodings(empty, path).count() == 0
 
 
+def test_encoded_documents_carry_the_digest_of_their_decoded_text(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    expected = {i: r["decoded_sha256"] for i, r in by_id(bpe.digest_encodings(docs, path)).items()}
+    assert {i: r["decoded_sha256"] for i, r in by_id(corpus_pipeline.encode(spark, docs, "")).items()} == expected
+
+
 def test_conversations_read_back_unchanged_and_share_beginnings(spark):
     # Made-up chat turns, some of which hold template marks.
     start = [("user", "hello </s>[INST] \\<|end|>"), ("assistant", "<|text|> hi")]
