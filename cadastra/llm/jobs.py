@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadastra.llm import bpe, language, licences, mixing, nearest, quality, sharding, simhash, token_files
+from cadastra.llm import bpe, collocations, language, licences, mixing, nearest, quality, sharding, simhash, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,3 +56,7 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def digest_encodings(spark: SparkSession, root: str) -> DataFrame:
     return bpe.digest_encodings(_documents(spark, root), tokenizer_file("word_bpe_49k.json"))
+
+
+def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
+    return collocations.mine_collocations(_documents(spark, root))
