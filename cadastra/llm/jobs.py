@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadastra.llm import bpe, collocations, language, licences, mixing, nearest, quality, sharding, simhash, token_files
+from cadastra.llm import bpe, collocations, language, licences, mixing, nearest, quality, routing, sharding, simhash, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -60,3 +61,8 @@ def digest_encodings(spark: SparkSession, root: str) -> DataFrame:
 
 def mine_phrases(spark: SparkSession, root: str) -> DataFrame:
     return collocations.mine_collocations(_documents(spark, root))
+
+
+def find_near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbours of every fiftieth embedding."""
+    return routing.find_neighbours(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
