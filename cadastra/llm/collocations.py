@@ -12,9 +12,10 @@ frequent ones are ever written out as text:
 3. That task adds up the counts and tells each pack which of its fingerprints
    are frequent.  A run can only be frequent if the pairs of words inside it
    are, so longer runs are sent in a second turn, and few of them are.
-4. Each pack looks its frequent fingerprints up in its text and counts the
-   phrases themselves.  Adding up these texts separates phrases that share a
-   fingerprint, so the final counts are exact.
+4. For each frequent fingerprint, one pack that holds it reads the phrase from
+   its text.  Fingerprints come with a checksum from other polynomials.  Where
+   checksums differ, several phrases share a fingerprint; then every pack that
+   holds it reads and counts the phrases themselves.
 """
 
 from __future__ import annotations
@@ -49,11 +50,14 @@ BUCKET_ENTRIES = 1 << 21
 #: An odd factor has an inverse modulo 2 ** 64, so powers can be divided out again.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+#: The same for the checksums.
+CHECK_FACTOR = 0xD1342543DE82EF95
+CHECK_INVERSE = pow(CHECK_FACTOR, -1, 1 << 64)
 #: One random number for each byte value.
 BYTE_CODES = np.random.default_rng(20240229).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     """``base`` to the power of 0, 1, … modulo 2 ** 64."""
     out = np.full(size, base, np.uint64)
@@ -72,14 +76,14 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def prefix_hashes(codes: np.ndarray) -> np.ndarray:
+def prefix_hashes(codes: np.ndarray, factor: int = FACTOR) -> np.ndarray:
     """Polynomials over the prefixes of ``codes``; that of no codes comes first."""
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(FACTOR, len(codes)), dtype=np.uint64)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * powers(factor, len(codes)), dtype=np.uint64)])
 
 
-def run_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray, inverse: int = INVERSE) -> np.ndarray:
     """The polynomials over runs of codes, as if each run stood at the beginning."""
-    return (prefixes[ends] - prefixes[starts]) * powers(INVERSE, len(prefixes))[starts]
+    return (prefixes[ends] - prefixes[starts]) * powers(inverse, len(prefixes))[starts]
 
 
 def text_hashes(texts: pa.Array) -> np.ndarray:
@@ -163,6 +167,7 @@ class Pack:
         self.language = text_hashes(pa.array([row["lang"].encode()], pa.large_binary()))
         codes = text_hashes(self.dictionary)[self.words] if self.n else np.zeros(0, np.uint64)
         self.prefixes = prefix_hashes(codes)
+        self.check_prefixes = prefix_hashes(_mix(codes), CHECK_FACTOR)
 
     def runs(self, length: int) -> np.ndarray:
         """Where runs of ``length`` words within a piece begin."""
@@ -171,10 +176,17 @@ class Pack:
         return np.flatnonzero(self.piece[length - 1:] == self.piece[:self.n - length + 1])
 
     def fingerprints(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return _mix(run_hashes(self.prefixes, starts, starts + length) + self.language * np.uint64(2 * length + 1))
+        """Fingerprints of runs.  The last bit tells which turn sends them, so those of two turns never mix."""
+        prints = _mix(run_hashes(self.prefixes, starts, starts + length) + self.language * np.uint64(2 * length + 1))
+        return prints & ~np.uint64(1) | np.uint64(length > 2)
 
-    def phrases(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
-        """The distinct phrases among runs of ``length`` words, and their counts."""
+    def checksums(self, starts: np.ndarray, length: int) -> np.ndarray:
+        sums = run_hashes(self.check_prefixes, starts, starts + length, CHECK_INVERSE)
+        return (_mix(sums) >> np.uint64(32)).astype("<u4")
+
+    def phrases(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct phrases among runs of ``length`` words, their counts, and
+        where in ``starts`` each comes first."""
         key = self.words[starts]
         for i in range(1, length):
             # The phrases so far are numbered, so the next key holds just two numbers.
@@ -182,84 +194,122 @@ class Pack:
             key = key * len(self.dictionary) + self.words[starts + i]
         _, where, counts = np.unique(key, return_index=True, return_counts=True)
         parts = [self.dictionary.take(pa.array(self.words[starts[where] + i])) for i in range(length)]
-        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), counts
+        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), counts, where
 
 
-def _frequent_runs(pack: Pack, known: np.ndarray, length: int) -> np.ndarray:
-    """Where runs of ``length`` words begin whose fingerprint is in the sorted ``known``."""
-    starts = pack.runs(length)
-    prints = pack.fingerprints(starts, length)
-    at = np.minimum(np.searchsorted(known, prints), max(len(known) - 1, 0))
-    return starts[known[at] == prints] if len(known) else starts[:0]
+def _held(known: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``prints`` are in the sorted ``known``, and where."""
+    if not len(known):
+        return np.zeros(len(prints), bool), np.zeros(len(prints), np.int64)
+    at = np.minimum(np.searchsorted(known, prints), len(known) - 1)
+    return known[at] == prints, at
 
 
-def _candidates(pack: Pack, lengths: Sequence[int], known: np.ndarray | None) -> Iterator[np.ndarray]:
-    """The fingerprints of runs that may be frequent, one array for each length."""
-    if known is None:
-        yield from (pack.fingerprints(pack.runs(n), n) for n in lengths)
-        return
-    pair = np.zeros(pack.n + MAX_WORDS, bool)
-    pair[_frequent_runs(pack, known, 2)] = True
+def _candidates(pack: Pack, lengths: Sequence[int], known: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fingerprints and checksums of runs that may be frequent, for each length."""
+    if known is not None:
+        pair = np.zeros(pack.n + MAX_WORDS, bool)
+        starts = pack.runs(2)
+        pair[starts[_held(known, pack.fingerprints(starts, 2))[0]]] = True
     for n in lengths:
         starts = pack.runs(n)
-        for i in range(n - 1):
+        for i in range(n - 1 if known is not None else 0):
             starts = starts[pair[starts + i]]
-        yield pack.fingerprints(starts, n)
+        yield pack.fingerprints(starts, n), pack.checksums(starts, n)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, Pack, np.ndarray | None]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-            known = row.get("known")
-            yield row["pack"], row["lang"], Pack(row), None if known is None else np.sort(np.frombuffer(b"".join(known), "<u8"))
+            yield {c: batch.column(c)[i].as_py() for c in batch.schema.names}
 
 
 def _sent(lengths: Sequence[int], buckets: int) -> Callable:
-    """From packs to rows of ``bucket``, ``pack``, ``prints`` and ``counts``."""
+    """From packs to rows of ``bucket``, ``pack``, ``prints``, ``checks`` and ``counts``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, pack, known in _opened(batches):
-            found = np.concatenate([np.zeros(0, np.uint64), *_candidates(pack, lengths, known)])
-            prints, counts = np.unique(found, return_counts=True)
+        for row in _rows(batches):
+            known = np.sort(np.frombuffer(b"".join(row["known"]), "<u8")) if "known" in row else None
+            found = list(_candidates(Pack(row), lengths, known))
+            prints = np.concatenate([p for p, _ in found])
+            order = np.argsort(prints)
+            prints, checks = prints[order], np.concatenate([c for _, c in found])[order]
+            # An entry ends where the fingerprint or, if phrases share it, the checksum changes.
+            first = np.ones(len(prints), bool)
+            first[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
+            begins = np.flatnonzero(first)
+            prints, checks, counts = prints[begins], checks[begins], np.diff(begins, append=len(prints))
             bucket = ((prints >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cuts = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
-            edges = np.append(cuts, len(prints))
+            spans = list(zip(cuts, [*cuts[1:], len(prints)]))
             yield pa.RecordBatch.from_arrays([
-                pa.array(bucket[cuts].astype(np.int64)), pa.array(np.full(len(cuts), number, np.int64)),
-                pa.array([prints[a:b].astype("<u8").tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-                pa.array([_squeeze(counts[a:b].astype("<u4").tobytes()) for a, b in zip(edges, edges[1:])], pa.binary()),
-            ], names=["bucket", "pack", "prints", "counts"])
+                pa.array(bucket[cuts].astype(np.int64)), pa.array(np.full(len(cuts), row["pack"], np.int64)),
+                pa.array([prints[a:b].astype("<u8").tobytes() for a, b in spans], pa.binary()),
+                pa.array([checks[a:b].tobytes() for a, b in spans], pa.binary()),
+                pa.array([_squeeze(counts[a:b].astype("<u4").tobytes()) for a, b in spans], pa.binary()),
+            ], names=["bucket", "pack", "prints", "checks", "counts"])
     return run
 
 
 def _frequent(min_count: int) -> Callable[[pa.Table], pa.Table]:
-    """From all rows of a bucket to each pack's frequent fingerprints."""
+    """From all rows of a bucket to what each pack is told: its frequent
+    fingerprints (``known``), those whose phrases it shall read (``named``), and
+    their ``totals``, 0 standing for phrases that it has to count itself."""
     def run(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(b, "<u8") for b in rows.column("prints").to_pylist()]
-        counts = np.concatenate([np.frombuffer(zstandard.decompress(b), "<u4") for b in rows.column("counts").to_pylist()])
-        prints = np.concatenate(parts)
+        def joined(column: str, kind: str, unpack: Callable = bytes) -> np.ndarray:
+            return np.frombuffer(b"".join(unpack(b) for b in rows.column(column).to_pylist()), kind)
+
+        prints, checks, counts = joined("prints", "<u8"), joined("checks", "<u4"), joined("counts", "<u4", zstandard.decompress)
+        sizes = [len(b) // 8 for b in rows.column("prints").to_pylist()]
+        source = np.repeat(np.arange(rows.num_rows), sizes)
         order = np.argsort(prints, kind="stable")
-        begins = np.flatnonzero(np.diff(prints[order], prepend=prints[order[:1]] ^ np.uint64(1)))
-        total = np.add.reduceat(counts[order].astype(np.int64), begins)
-        known = prints[order[begins[total >= min_count]]]
-        out = [p[np.isin(p, known, assume_unique=True)].tobytes() for p in parts]
-        packs = rows.column("pack").to_pylist()
-        return pa.table({"pack": pa.array([k for k, b in zip(packs, out) if b], pa.int64()),
-                         "known": pa.array([b for b in out if b], pa.binary())})
+        prints, checks, counts, source = prints[order], checks[order], counts[order].astype(np.int64), source[order]
+        first = np.ones(len(prints), bool)
+        first[1:] = prints[1:] != prints[:-1]
+        begins = np.flatnonzero(first)
+        held_by = np.diff(begins, append=len(prints))
+        total = np.add.reduceat(counts, begins)
+        shared = np.minimum.reduceat(checks, begins) != np.maximum.reduceat(checks, begins)
+        # Which pack reads a phrase is left to the fingerprint, so that all get their share.
+        reader = np.zeros(len(prints), bool)
+        reader[begins + (prints[begins] % held_by.astype(np.uint64)).astype(np.int64)] = True
+        group = np.cumsum(first) - 1
+        frequent = (total >= min_count)[group]
+        named = frequent & (reader | shared[group])
+        told = np.where(shared, 0, total)[group]
+
+        def by_pack(chosen: np.ndarray, values: np.ndarray) -> list[bytes]:
+            at = np.flatnonzero(chosen)
+            at = at[np.argsort(source[at], kind="stable")]
+            cuts = np.searchsorted(source[at], np.arange(rows.num_rows + 1))
+            return [values[at[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+        return pa.table({"pack": rows.column("pack"), "known": pa.array(by_pack(frequent, prints), pa.binary()),
+                         "named": pa.array(by_pack(named, prints), pa.binary()),
+                         "totals": pa.array(by_pack(named, told.astype("<i8")), pa.binary())}).filter(
+                             pa.array(np.bincount(source[frequent], minlength=rows.num_rows) > 0))
     return run
 
 
 def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From packs to their frequent phrases as text."""
-    for _, lang, pack, known in _opened(batches):
+    """From packs to the phrases that they were told to read."""
+    for row in _rows(batches):
+        named, totals = np.frombuffer(b"".join(row["named"]), "<u8"), np.frombuffer(b"".join(row["totals"]), "<i8")
+        named, at = np.unique(named, return_index=True)
+        totals, pack = totals[at], Pack(row)
         for length in range(1, MAX_WORDS + 1):
-            starts = _frequent_runs(pack, known, length)
-            if len(starts):
-                phrases, counts = pack.phrases(starts, length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.large_string()).cast(pa.string()),
-                    pa.array(np.full(len(phrases), length, np.int32)), pa.array(counts.astype(np.int64))],
-                    names=["lang", "phrase", "words", "occurrences"])
+            starts = pack.runs(length)
+            prints = pack.fingerprints(starts, length)
+            held, at = _held(named, prints)
+            starts, prints, told = starts[held], prints[held], totals[at[held]]
+            once = np.unique(prints[told > 0], return_index=True)[1]
+            phrases, _, where = pack.phrases(starts[told > 0][once], length)
+            shared, counts, _ = pack.phrases(starts[told == 0], length)
+            for texts, numbers in ((phrases, told[told > 0][once][where]), (shared, counts)):
+                if len(texts):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([row["lang"]] * len(texts), pa.string()), texts.cast(pa.large_string()).cast(pa.string()),
+                        pa.array(np.full(len(texts), length, np.int32)), pa.array(numbers.astype(np.int64))],
+                        names=["lang", "phrase", "words", "occurrences"])
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -278,15 +328,18 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     buckets = 1 + 2 * (packs.agg(F.sum("n")).first()[0] or 0) // BUCKET_ENTRIES
 
     def frequent(source: DataFrame, lengths: Sequence[int]) -> DataFrame:
-        sent = source.mapInArrow(_sent(lengths, buckets), "bucket long, pack long, prints binary, counts binary")
-        return save_work(sent.groupBy("bucket").applyInArrow(_frequent(min_count), "pack long, known binary"), "frequent").frame
+        sent = source.mapInArrow(_sent(lengths, buckets), "bucket long, pack long, prints binary, checks binary, counts binary")
+        return save_work(sent.groupBy("bucket").applyInArrow(
+            _frequent(min_count), "pack long, known binary, named binary, totals binary"), "frequent").frame
 
-    def told(known: DataFrame) -> DataFrame:
-        return packs.join(known.groupBy("pack").agg(F.collect_list("known").alias("known")), "pack")
+    def told(found: DataFrame, *columns: str) -> DataFrame:
+        return packs.join(found.groupBy("pack").agg(*[F.collect_list(c).alias(c) for c in columns]), "pack")
 
     short = frequent(packs, (1, 2))
-    long = frequent(told(short), range(3, MAX_WORDS + 1))
-    phrases = told(short.unionByName(long)).mapInArrow(_named, "lang string, phrase string, words int, occurrences long")
+    long = frequent(told(short, "known"), range(3, MAX_WORDS + 1))
+    # Lists of the same rows, collected together, keep the same order.
+    named = short.unionByName(long).where(F.octet_length("named") > 0)
+    phrases = told(named, "named", "totals").mapInArrow(_named, "lang string, phrase string, words int, occurrences long")
     counted = phrases.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences"))
     return save_work(counted.where(F.col("occurrences") >= min_count), "phrases").frame, languages
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadastra.llm import collocations
@@ -65,12 +66,39 @@ def test_phrases_of_a_pack_are_counted_by_their_text():
     pack = collocations.Pack(collocations._pack("en", [text.encode()]))
     found = {}
     for n in range(1, 6):
-        phrases, counts = pack.phrases(pack.runs(n), n)
+        phrases, counts, _ = pack.phrases(pack.runs(n), n)
         found.update(zip((p.decode() for p in phrases.to_pylist()), counts.tolist()))
     words = text.split()
     assert found == Counter(" ".join(words[i:i + n]) for n in range(1, 6) for i in range(len(words) - n + 1))
 
 
+def test_phrases_that_share_a_fingerprint_are_told_apart(monkeypatch):
+    """With fingerprints of six bits nearly all phrases collide."""
+    monkeypatch.setattr(collocations.Pack, "fingerprints", lambda self, starts, n, whole=collocations.Pack.fingerprints:
+                        whole(self, starts, n) & np.uint64(0xFC00000000000001))
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(800)) for _ in range(3)]
+    packs = [{"pack": i, **collocations._pack("en", [t.encode()])} for i, t in enumerate(texts)]
+
+    def table(rows):
+        return [pa.RecordBatch.from_pylist(rows)]
+
+    def turn(lengths, rows):
+        sent = pa.Table.from_batches(list(collocations._sent(lengths, 1)(table(rows))))
+        return collocations._frequent(10)(sent).to_pylist()
+
+    short = turn((1, 2), packs)
+    told = [{**p, "known": [r["known"] for r in short if r["pack"] == p["pack"]]} for p in packs]
+    both = short + turn((3, 4, 5), told)
+    told = [{**p, **{c: [r[c] for r in both if r["pack"] == p["pack"]] for c in ("named", "totals")}} for p in packs]
+    found = Counter()
+    for batch in collocations._named(table(told)):
+        for r in batch.to_pylist():
+            found[r["phrase"]] += r["occurrences"]
+    expected = Counter(" ".join(w[i:i + n]) for t in texts for w in [t.split()] for n in range(1, 6) for i in range(len(w) - n + 1))
+    assert {p: a for p, a in found.items() if a >= 10} == {p: a for p, a in expected.items() if a >= 10}
+
+
 def test_equal_runs_have_equal_fingerprints():
     a = collocations.Pack(collocations._pack("en", [b"x y z w", b"q x y z"]))
     prints = a.fingerprints(a.runs(3), 3)
