@@ -11,6 +11,7 @@ from cadastra.functions.text import (
     all_digits,
     code_list,
     decimal_comma_number,
+    edit_distance,
     email_domain,
     fixed_digits,
     fold_accents,
@@ -28,6 +29,7 @@ __all__ = [
     "compact_date",
     "days_between",
     "decimal_comma_number",
+    "edit_distance",
     "email_domain",
     "fixed_digits",
     "fold_accents",

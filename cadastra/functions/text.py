@@ -93,3 +93,32 @@ def normalised_company_name(c: Column | str) -> Column:
     words = "|".join(LEGAL_SUFFIX_WORDS)
     s = F.regexp_replace(s, rf"(^| )(({words})( |$))+$", "")
     return F.when(s != F.lit(""), s)
+
+
+def edit_distance(a: Column | str, b: Column | str) -> Column:
+    """The fewest edits that turn one text into the other, an edit inserting,
+    deleting or replacing a character or swapping two neighbouring ones; no
+    character is edited twice.
+
+    The table of distances is filled row by row, keeping the last two rows.
+    Meant for pairs that a cheaper test has left.
+    """
+    x, y = F.split(_col(a), ""), F.split(_col(b), "")
+    columns = F.when(F.length(_col(b)) > 0, F.sequence(F.lit(1), F.length(_col(b)))).otherwise(F.array().cast("array<int>"))
+    rows = F.when(F.length(_col(a)) > 0, F.sequence(F.lit(1), F.length(_col(a)))).otherwise(F.array().cast("array<int>"))
+
+    def at(cells: Column, i: Column) -> Column:
+        return F.get(cells, i)
+
+    def next_row(state: Column, i: Column) -> Column:
+        before, last = state["before"], state["last"]
+
+        def cell(row: Column, j: Column) -> Column:
+            changed = F.when(at(x, i - 1) == at(y, j - 1), 0).otherwise(1)
+            swapped = F.when((i > 1) & (j > 1) & (at(x, i - 1) == at(y, j - 2)) & (at(x, i - 2) == at(y, j - 1)), at(before, j - 2) + 1)
+            return F.concat(row, F.array(F.least(at(last, j) + 1, at(row, j - 1) + 1, at(last, j - 1) + changed, swapped)))
+
+        return F.struct(last.alias("before"), F.aggregate(columns, F.array(i), cell).alias("last"))
+
+    first = F.concat(F.array(F.lit(0)), columns)
+    return F.aggregate(rows, F.struct(first.alias("before"), first.alias("last")), next_row, lambda s: F.element_at(s["last"], -1))

@@ -18,6 +18,7 @@ from cadastra.plans import (
     partners,
     quality,
     states,
+    survival,
     timeline,
     versions,
 )
@@ -274,6 +275,26 @@ def suspect_dates(spark: SparkSession, root: str) -> DataFrame:
     return timeline.suspect_dates(RawTables(spark, root).valid_establishments())
 
 
+def companies_in_operation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments and companies in operation at the end of each month, per state and in the
+    whole country (``all``).
+    """
+    return timeline.in_operation_by_month(latest_establishment_version(spark, root))
+
+
+# Survival
+
+def closure_survival_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The share of establishments still open after each number of days, per activity and state."""
+    return survival.survival_curves(survival.life_spans(RawTables(spark, root).establishment_lives()))
+
+
+def closure_within_a_year(spark: SparkSession, root: str) -> DataFrame:
+    """Train the hazard model and give each open establishment's chance to close within a year."""
+    spans = survival.life_spans(RawTables(spark, root).establishment_lives())
+    return survival.closure_within_a_year(survival.train_hazard_model(spans), spans)
+
+
 # Companies
 
 def company_footprint(spark: SparkSession, root: str) -> DataFrame:
@@ -335,6 +356,11 @@ def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
     return companies.similar_company_names(RawTables(spark, root).silver_companies())
 
 
+def near_equal_company_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of legal names that a single slip of the pen turns into each other."""
+    return companies.near_equal_company_names(RawTables(spark, root).silver_companies())
+
+
 def email_domains(spark: SparkSession, root: str) -> DataFrame:
     """Valid establishments and distinct companies per e-mail domain."""
     return companies.email_domains(RawTables(spark, root).valid_establishments())
@@ -396,6 +422,11 @@ def ownership_chains(spark: SparkSession, root: str) -> DataFrame:
     return partners.ownership_chains(spark, RawTables(spark, root).silver_partners())
 
 
+def ownership_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that own each other in a circle, and every company's ultimate owners."""
+    return partners.ownership_circles(spark, RawTables(spark, root).silver_corporate_partners())
+
+
 # Data quality
 
 def establishment_rejection_counts(spark: SparkSession, root: str) -> DataFrame:

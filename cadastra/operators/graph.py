@@ -114,3 +114,73 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame) -> DataFrame:
             return seen
         layers.append(fresh)
         frontier = fresh
+
+
+#: Steps along the edges that one round takes before its result is stored.
+HOPS = 4
+
+
+def _smallest_each_way(edges: DataFrame, labels: DataFrame) -> WorkTable:
+    """Per node the smallest id that it reaches (``down``) and that reaches it
+    (``up``) along ``src -> dst`` edges, itself included."""
+    while True:
+        for _ in range(HOPS):
+            ahead = edges.join(labels.select(F.col("id").alias("dst"), "down"), "dst").select(F.col("src").alias("id"), "down")
+            behind = edges.join(labels.select(F.col("id").alias("src"), "up"), "src").select(F.col("dst").alias("id"), "up")
+            told = (labels.select("id", "down", "up", F.struct("down", "up").alias("own"))
+                    .unionByName(ahead, allowMissingColumns=True).unionByName(behind, allowMissingColumns=True))
+            labels = told.groupBy("id").agg(F.min("down").alias("down"), F.min("up").alias("up"), F.max("own").alias("own"))
+        stored = save_work(labels, "labels")
+        # Labels only ever fall, so a last step without a change is the end.
+        if not stored.frame.where((F.col("own.down") != F.col("down")) | (F.col("own.up") != F.col("up"))).limit(1).count():
+            return stored
+        labels = stored.frame
+
+
+def strong_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Label each node of ``src -> dst`` edges with the smallest id in its
+    strongly connected component: the nodes that it reaches and that reach it.
+
+    A node whose smallest id in both directions is the same has found its
+    component.  Edges between nodes with different smallest ids lead from one
+    component to another and are dropped, and so is all that is settled; the
+    rest goes on in the next round.  What is stored grows with nodes and edges,
+    never with pairs of nodes.
+    """
+    left = save_work(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), "edges").frame
+    nodes = left.select(F.col("src").alias("id")).union(left.select("dst")).distinct()
+    done = []
+    while left.limit(1).count():
+        # A component of several nodes has edges in and out of each of them.
+        ends = left.select(F.col("src").alias("id")).distinct().join(left.select(F.col("dst").alias("id")).distinct(), "id")
+        labels = _smallest_each_way(left, ends.select("id", F.col("id").alias("down"), F.col("id").alias("up"))).frame
+        settled = F.col("down") == F.col("up")
+        done.append(labels.where(settled).select("id", F.col("down").alias("component")))
+        open_nodes = labels.where(~settled).select("id", "down", "up")
+        a, b = (open_nodes.toDF(end, f"{end}_down", f"{end}_up") for end in ("src", "dst"))
+        left = save_work(left.join(a, "src").join(b, "dst").where(
+            (F.col("src_down") == F.col("dst_down")) & (F.col("src_up") == F.col("dst_up"))).select("src", "dst"), "edges").frame
+    if not done:
+        return nodes.withColumn("component", F.col("id"))
+    return nodes.join(reduce(DataFrame.unionByName, done), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def last_ancestors(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """For each node of acyclic ``src -> dst`` edges, every node without an edge
+    of its own that it leads to: ``id`` and ``ancestor``.  Such a node has itself."""
+    edges = save_work(edges.select("src", "dst").distinct(), "edges").frame
+    starts = edges.select("src").distinct()
+    roots = edges.select(F.col("dst").alias("id")).distinct().join(starts.withColumnRenamed("src", "id"), "id", "left_anti")
+    latest = roots.select("id", F.col("id").alias("ancestor"))
+    layers = [latest]
+    while True:
+        found = []
+        for _ in range(HOPS):
+            latest = latest.join(edges, F.col("id") == F.col("dst")).select(F.col("src").alias("id"), "ancestor").distinct()
+            found.append(latest)
+        seen = reduce(DataFrame.unionByName, layers)
+        fresh = save_work(reduce(DataFrame.unionByName, found).distinct().join(seen, ["id", "ancestor"], "left_anti"), "ancestors").frame
+        if not fresh.limit(1).count():
+            return seen
+        layers.append(fresh)
+        latest = fresh

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadastra.functions import email_domain, normalised_company_name, state_of
+from cadastra.functions import edit_distance, email_domain, normalised_company_name, state_of
 from cadastra.operators.aggregates import join_lookup, share
 from cadastra.tables import INDIVIDUAL_ENTREPRENEUR, STATUS_ACTIVE, STATUS_CLOSED
 
@@ -156,3 +156,35 @@ def email_domains(est: DataFrame) -> DataFrame:
     d = est.select(email_domain("email").alias("domain"), "cnpj").where(F.col("domain").isNotNull())
     return d.groupBy("domain").agg(F.count(F.lit(1)).alias("establishments"),
                                    F.count_distinct("cnpj").alias("companies"))
+
+
+def _with_deletions(name: str, edits: int) -> F.Column:
+    """Hashes of the name and of all it becomes by deleting up to ``edits`` characters."""
+    forms = latest = F.array(F.col(name))
+    for _ in range(edits):
+        latest = F.array_distinct(F.flatten(F.transform(latest, lambda s: F.transform(
+            F.sequence(F.lit(1), F.length(s)), lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s)))))))
+        forms = F.concat(forms, latest)
+    return F.array_distinct(F.transform(forms, lambda s: F.xxhash64(s)))
+
+
+def near_equal_company_names(companies: DataFrame, edits: int = 1, min_length: int = 10) -> DataFrame:
+    """Pairs of different normalised legal names, each of ``min_length``
+    characters or more, that at most ``edits`` edits turn into each other, with
+    the companies that bear them.
+
+    Two such names become equal when the edited characters are deleted, so names
+    only meet where a form with deletions agrees.  Few names can share such a
+    form, as they differ by the characters put back into it: no more than the
+    places times the alphabet for one edit.  No common word or beginning brings
+    many names together.
+    """
+    named = companies.where(F.col("cnpj").isNotNull()).select(normalised_company_name("razao_social").alias("name"), "cnpj")
+    names = named.where(F.length("name") >= min_length).groupBy("name").agg(F.count_distinct("cnpj").alias("companies"))
+    forms = names.select("name", "companies", F.explode(_with_deletions("name", edits)).alias("form"))
+    a, b = (forms.select("form", F.col("name").alias(f"name_{x}"), F.col("companies").alias(f"companies_{x}")) for x in "ab")
+    met = a.join(b, "form").where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "companies_a", "companies_b").distinct()
+    # A swap of neighbours counts as two changes in the built-in distance.
+    simple = F.levenshtein("name_a", "name_b", 2 * edits)
+    close = F.when(simple < 0, False).when(simple <= edits, True).otherwise(edit_distance("name_a", "name_b") <= edits)
+    return met.where(close)

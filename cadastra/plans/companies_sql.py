@@ -86,3 +86,13 @@ FROM (SELECT lower(trim(string_split(email, '@')[-1])) AS domain, cnpj FROM ({VA
       WHERE contains(email, '@'))
 WHERE domain <> '' GROUP BY domain
 """
+
+# Every pair of names is compared.
+NEAR_EQUAL_COMPANY_NAMES_SQL = f"""
+WITH names AS (
+  SELECT {NAME_KEY_SQL} AS name, count(DISTINCT cnpj) AS companies
+  FROM ({SILVER_COMPANIES_SQL}) WHERE cnpj IS NOT NULL GROUP BY 1 HAVING length(name) >= 10)
+SELECT a.name AS name_a, b.name AS name_b, a.companies AS companies_a, b.companies AS companies_b
+FROM names a JOIN names b ON a.name < b.name AND abs(length(a.name) - length(b.name)) <= 1
+WHERE damerau_levenshtein(a.name, b.name) <= 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import fixed_digits, state_of
 from cadastra.operators.aggregates import join_lookup
-from cadastra.operators.graph import connected_components, reachable_ancestors
+from cadastra.operators.graph import connected_components, last_ancestors, reachable_ancestors, strong_components
 from cadastra.sources.work import require_checkpoint_dir, save_work
 from cadastra.tables import STATUS_ACTIVE
 
@@ -152,3 +152,24 @@ def ownership_chains(spark: SparkSession, partners: DataFrame) -> DataFrame:
     return out.select(F.col("node").alias("cnpj"), F.col("ancestor").alias("owner_cnpj"),
                       F.col("depth").cast("int").alias("depth"),
                       F.col("has_owner").isNull().alias("ultimate"))
+
+
+def ownership_circles(spark: SparkSession, partners: DataFrame) -> DataFrame:
+    """Companies that own each other in a circle, and the ultimate owners above
+    each company: the circles in which no outside company holds a stake.
+
+    A company that is in no such circle is a circle of its own.  Circles are
+    found first and then stand for their members, so the search for owners
+    meets no circle and stores one row per circle and ultimate owner.
+    """
+    links = corporate_links(partners).select(F.col("cnpj").alias("src"), F.col("holder_root").alias("dst")).where(F.col("src") != F.col("dst"))
+    links = save_work(links, "stakes").frame
+    members = save_work(strong_components(spark, links).select("id", F.col("component").alias("circle")), "circles").frame
+    a, b = members.toDF("src", "src_circle"), members.toDF("dst", "dst_circle")
+    between = links.join(a, "src").join(b, "dst").where(F.col("src_circle") != F.col("dst_circle"))
+    above = last_ancestors(spark, between.select(F.col("src_circle").alias("src"), F.col("dst_circle").alias("dst")))
+    owners = above.groupBy(F.col("id").alias("circle")).agg(F.array_sort(F.collect_set("ancestor")).alias("ultimate_owners"))
+    sizes = members.groupBy("circle").agg(F.count(F.lit(1)).alias("circle_size"))
+    out = members.join(sizes.join(owners, "circle", "left"), "circle")
+    return out.select(F.col("id").alias("cnpj"), "circle", "circle_size",
+                      F.coalesce("ultimate_owners", F.array("circle")).alias("ultimate_owners"))

@@ -62,3 +62,25 @@ SELECT * FROM (
          holder, companies, active_companies FROM g)
 WHERE rank <= 100
 """
+
+# What is above each company is written out in full.
+OWNERSHIP_CIRCLES_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT cnpj AS company, left(cpf_cnpj_socio, 8) AS owner
+  FROM (SELECT * FROM partners UNION ALL SELECT * FROM corporate_partners)
+  WHERE identificador_socio = '1' AND regexp_full_match(cpf_cnpj_socio, '[0-9]{14}') AND cnpj <> left(cpf_cnpj_socio, 8)),
+above AS (SELECT company, owner FROM links UNION SELECT a.company, l.owner FROM above a JOIN links l ON a.owner = l.company),
+nodes AS (SELECT company AS cnpj FROM links UNION SELECT owner FROM links),
+together AS (
+  SELECT cnpj, cnpj AS other FROM nodes
+  UNION SELECT a.company, a.owner FROM above a JOIN above b ON a.company = b.owner AND a.owner = b.company),
+circles AS (SELECT cnpj, min(other) AS circle, count(*) AS circle_size FROM together GROUP BY 1),
+ultimate AS (
+  SELECT DISTINCT circle FROM circles WHERE circle NOT IN (
+    SELECT c.circle FROM links l JOIN circles c ON c.cnpj = l.company JOIN circles o ON o.cnpj = l.owner WHERE c.circle <> o.circle)),
+owners AS (
+  SELECT cnpj, circle AS owner FROM circles WHERE circle IN (FROM ultimate)
+  UNION SELECT a.company, c.circle FROM above a JOIN circles c ON c.cnpj = a.owner WHERE c.circle IN (FROM ultimate))
+SELECT c.cnpj, c.circle, c.circle_size, list(o.owner ORDER BY o.owner) AS ultimate_owners
+FROM circles c JOIN owners o USING (cnpj) GROUP BY ALL
+"""

@@ -26,6 +26,8 @@ from cadastra.tables import (
 )
 
 UPDATES_NAME = "establishment_updates"
+LIVES_NAME = "establishment_lives"
+CORPORATE_PARTNERS_NAME = "corporate_partners"
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,10 @@ class RawTables:
     def partners(self) -> DataFrame:
         return self.raw_spec(PARTNERS)
 
+    def establishment_lives(self) -> DataFrame:
+        """Openings and closures of establishments, without their other columns."""
+        return self.raw(LIVES_NAME)
+
     # Silver views
     def valid_establishments(self) -> DataFrame:
         return silver.clean_establishments(self.establishments())
@@ -82,6 +88,10 @@ class RawTables:
     def silver_partners(self) -> DataFrame:
         return silver.clean_partners(self.partners())
 
+    def silver_corporate_partners(self) -> DataFrame:
+        """All partners, those of the separately kept company groups included."""
+        return self.silver_partners().unionByName(silver.clean_partners(self.raw(CORPORATE_PARTNERS_NAME)))
+
     def silver_lookup(self, spec: TableSpec) -> DataFrame:
         if spec is ACTIVITY_CODES:
             return silver.clean_activities(self.raw_spec(spec), spec)
@@ -110,7 +120,7 @@ class LayeredTables(RawTables):
     """The same inputs read from written layers: bronze for raw text and
     silver where it exists, so reports skip re-validating raw rows.
 
-    ``updates_root`` holds a later extract's raw tables as Parquet (as for
+    ``updates_root`` holds a later extract's and other separate raw tables as Parquet (as for
     ``RawTables``); validation and version choice need the raw text, so those
     views still start from bronze.
     """
@@ -122,7 +132,7 @@ class LayeredTables(RawTables):
         object.__setattr__(self, "store", store)
 
     def raw(self, name: str) -> DataFrame:
-        if name == UPDATES_NAME:
+        if name in (UPDATES_NAME, LIVES_NAME, CORPORATE_PARTNERS_NAME):
             return super().raw(name)
         columns = next(s.columns for s in RAW_TABLES if s.name == name)
         return name_columns(self.store.read(self.spark, "bronze", name), columns)

@@ -97,3 +97,38 @@ def suspect_dates(est: DataFrame, extract_date: str = EXTRACT_DATE) -> DataFrame
     flagged = est.select("cnpj", "cnpj_ordem", "cnpj_verificador", "dt_inicio", "dt_st_cadastral",
                          reason.alias("reason")).where(F.col("reason").isNotNull())
     return flagged.dropDuplicates()
+
+
+def in_operation_by_month(latest: DataFrame, last_month: str = EXTRACT_DATE[:7], country: str = "all") -> DataFrame:
+    """Establishments and companies in operation at the end of each month, per
+    state and, as ``country``, in all of them.
+
+    ``latest`` has one version per establishment.  Each establishment adds one in
+    its first month and takes one away in the month in which it no longer
+    operates; running totals give the rest, so no row is repeated for the months
+    between.  A company's establishments are first cut to the months that
+    earlier ones don't cover, so that it counts once.
+    """
+    def month(c: str) -> F.Column:
+        return F.year(c) * 12 + F.month(c) - 1
+
+    end = int(last_month[:4]) * 12 + int(last_month[5:])
+    until = F.when(F.col("st_cadastral") == F.lit(STATUS_ACTIVE), F.lit(end)).otherwise(F.least(month("dt_st_cadastral"), F.lit(end)))
+    spans = latest.select("cnpj", F.explode(F.array(state_of(), F.lit(country))).alias("uf"), month("dt_inicio").alias("begin"),
+                          until.alias("until")).where(F.col("begin") < F.col("until"))
+    held = spans.groupBy("uf", "cnpj", "begin", "until").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("uf", "cnpj").orderBy("begin", "until").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.withColumn("fresh", F.greatest("begin", F.max("until").over(earlier)))
+    counted = F.col("fresh") < F.col("until")
+    changes = held.select("uf", F.explode(F.array(
+        F.struct(F.col("begin").alias("month"), F.col("n").alias("e"), F.lit(0).alias("c")),
+        F.struct(F.col("until").alias("month"), (-F.col("n")).alias("e"), F.lit(0).alias("c")),
+        F.struct(F.col("fresh").alias("month"), F.lit(0).cast("bigint").alias("e"), F.when(counted, 1).otherwise(0).alias("c")),
+        F.struct(F.col("until").alias("month"), F.lit(0).cast("bigint").alias("e"), F.when(counted, -1).otherwise(0).alias("c")),
+    )).alias("d")).groupBy("uf", "d.month").agg(F.sum("d.e").alias("e"), F.sum("d.c").alias("c"))
+    order = Window.partitionBy("uf").orderBy("month")
+    totals = changes.select("uf", "month", F.lead("month").over(order).alias("next"),
+                            F.sum("e").over(order).alias("establishments"), F.sum("c").over(order).alias("companies"))
+    months = totals.where("establishments > 0 and month < next").withColumn("month", F.explode(F.sequence(F.col("month"), F.col("next") - 1)))
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return months.select(label.alias("ano_mes"), "uf", "establishments", "companies")

@@ -1,6 +1,7 @@
 """DuckDB SQL stating the results of the time series."""
 
 from cadastra.plans.silver_sql import VALID
+from cadastra.plans.versions_sql import LATEST_ESTABLISHMENT_VERSION_SQL
 
 CLOSURES_BY_MONTH_SQL = f"""
 SELECT strftime(dt_st_cadastral, '%Y-%m') AS ano_mes, upper(uf) AS uf, count(*) AS closures
@@ -58,3 +59,14 @@ SELECT DISTINCT cnpj, cnpj_ordem, cnpj_verificador, dt_inicio, dt_st_cadastral,
             ELSE 'status_before_opening' END AS reason
 FROM ({VALID}) WHERE dt_inicio > DATE '2026-11-30' OR dt_st_cadastral < dt_inicio
 """
+
+# Every month is compared with every establishment.
+COMPANIES_IN_OPERATION_BY_MONTH_SQL = f"""
+WITH months AS (
+  SELECT last_day(CAST(d AS DATE)) AS day FROM generate_series(DATE '1900-01-01', DATE '2026-11-01', INTERVAL 1 MONTH) t(d)),
+held AS (
+  SELECT day, upper(uf) AS uf, cnpj FROM months JOIN ({LATEST_ESTABLISHMENT_VERSION_SQL}) e
+  ON e.dt_inicio <= day AND (e.st_cadastral = 2 OR day < e.dt_st_cadastral))
+SELECT strftime(day, '%Y-%m') AS ano_mes, uf, count(*) AS establishments, count(DISTINCT cnpj) AS companies
+FROM (SELECT * FROM held UNION ALL SELECT day, 'all', cnpj FROM held) GROUP BY 1, 2
+"""

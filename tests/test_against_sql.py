@@ -19,12 +19,13 @@ from cadastra.plans import (
     quality_sql,
     silver_sql,
     states_sql,
+    survival_sql,
     timeline_sql,
     versions_sql,
 )
 
-SQL_MODULES = (activities_sql, companies_sql, gold_sql, partners_sql, quality_sql, states_sql, timeline_sql,
-               versions_sql)
+SQL_MODULES = (activities_sql, companies_sql, gold_sql, partners_sql, quality_sql, states_sql, survival_sql,
+               timeline_sql, versions_sql)
 SILVER = {
     "refresh_silver_establishments": silver_sql.VALID,
     "refresh_silver_companies": silver_sql.SILVER_COMPANIES_SQL,

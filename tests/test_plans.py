@@ -14,7 +14,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 LAZY_JOBS = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
              if fn.__module__ == jobs.__name__
              and name not in {"refresh_gold", "write_establishments_by_state", "closure_risk_model",
-                              "company_groups", "ownership_chains"}]
+                              "company_groups", "ownership_chains", "ownership_circles", "closure_within_a_year"}]
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
