@@ -117,19 +117,22 @@ def reachable_ancestors(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 
 #: Steps along the edges that one round takes before its result is stored.
-HOPS = 4
+HOPS = 6
 
 
 def _smallest_each_way(edges: DataFrame, labels: DataFrame) -> WorkTable:
     """Per node the smallest id that it reaches (``down``) and that reaches it
     (``up``) along ``src -> dst`` edges, itself included."""
+    # Every node also tells itself, so a step reads the labels once and plans stay short.
+    tells = save_work(edges.select(F.col("dst").alias("id"), F.col("src").alias("to"), F.lit("down").alias("way"))
+                      .unionByName(edges.select(F.col("src").alias("id"), F.col("dst").alias("to"), F.lit("up").alias("way")))
+                      .unionByName(labels.select("id", F.col("id").alias("to"), F.lit("own").alias("way"))), "neighbours").frame
+    way = F.col("way")
     while True:
         for _ in range(HOPS):
-            ahead = edges.join(labels.select(F.col("id").alias("dst"), "down"), "dst").select(F.col("src").alias("id"), "down")
-            behind = edges.join(labels.select(F.col("id").alias("src"), "up"), "src").select(F.col("dst").alias("id"), "up")
-            told = (labels.select("id", "down", "up", F.struct("down", "up").alias("own"))
-                    .unionByName(ahead, allowMissingColumns=True).unionByName(behind, allowMissingColumns=True))
-            labels = told.groupBy("id").agg(F.min("down").alias("down"), F.min("up").alias("up"), F.max("own").alias("own"))
+            labels = labels.select("id", "down", "up").join(tells, "id").groupBy(F.col("to").alias("id")).agg(
+                F.min(F.when(way != "up", F.col("down"))).alias("down"), F.min(F.when(way != "down", F.col("up"))).alias("up"),
+                F.max(F.when(way == "own", F.struct("down", "up"))).alias("own"))
         stored = save_work(labels, "labels")
         # Labels only ever fall, so a last step without a change is the end.
         if not stored.frame.where((F.col("own.down") != F.col("down")) | (F.col("own.up") != F.col("up"))).limit(1).count():
@@ -153,7 +156,8 @@ def strong_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     while left.limit(1).count():
         # A component of several nodes has edges in and out of each of them.
         ends = left.select(F.col("src").alias("id")).distinct().join(left.select(F.col("dst").alias("id")).distinct(), "id")
-        labels = _smallest_each_way(left, ends.select("id", F.col("id").alias("down"), F.col("id").alias("up"))).frame
+        inner = left.join(ends.toDF("src"), "src", "left_semi").join(ends.toDF("dst"), "dst", "left_semi")
+        labels = _smallest_each_way(inner, ends.select("id", F.col("id").alias("down"), F.col("id").alias("up"))).frame
         settled = F.col("down") == F.col("up")
         done.append(labels.where(settled).select("id", F.col("down").alias("component")))
         open_nodes = labels.where(~settled).select("id", "down", "up")
@@ -168,19 +172,19 @@ def strong_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 def last_ancestors(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """For each node of acyclic ``src -> dst`` edges, every node without an edge
     of its own that it leads to: ``id`` and ``ancestor``.  Such a node has itself."""
-    edges = save_work(edges.select("src", "dst").distinct(), "edges").frame
+    edges = edges.select("src", "dst").distinct()
     starts = edges.select("src").distinct()
-    roots = edges.select(F.col("dst").alias("id")).distinct().join(starts.withColumnRenamed("src", "id"), "id", "left_anti")
+    roots = save_work(edges.select(F.col("dst").alias("id")).distinct().join(starts.toDF("id"), "id", "left_anti"), "roots").frame
+    # Every node also leads to itself, so several steps at a time find all that is that near.
+    steps = save_work(edges.unionByName(edges.select("dst", F.col("dst").alias("src"))).unionByName(
+        edges.select("src", F.col("src").alias("dst"))).distinct(), "steps").frame
     latest = roots.select("id", F.col("id").alias("ancestor"))
     layers = [latest]
     while True:
-        found = []
         for _ in range(HOPS):
-            latest = latest.join(edges, F.col("id") == F.col("dst")).select(F.col("src").alias("id"), "ancestor").distinct()
-            found.append(latest)
-        seen = reduce(DataFrame.unionByName, layers)
-        fresh = save_work(reduce(DataFrame.unionByName, found).distinct().join(seen, ["id", "ancestor"], "left_anti"), "ancestors").frame
+            latest = latest.join(steps, F.col("id") == F.col("dst")).select(F.col("src").alias("id"), "ancestor").distinct()
+        fresh = save_work(latest.join(reduce(DataFrame.unionByName, layers), ["id", "ancestor"], "left_anti"), "ancestors").frame
         if not fresh.limit(1).count():
-            return seen
+            return reduce(DataFrame.unionByName, layers)
         layers.append(fresh)
         latest = fresh

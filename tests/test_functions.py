@@ -102,3 +102,13 @@ def test_has_valid_email(spark):
 ])
 def test_normalised_company_name(spark, name, key):
     assert one_col(spark, [name], normalised_company_name) == [key]
+
+
+def test_edit_distance_counts_slips(spark):
+    from cadastra.functions import edit_distance
+    # A swap of neighbours is one edit, but a swapped pair can't be edited again.
+    cases = [("", "", 0), ("", "ab", 2), ("abc", "", 3), ("abcd", "abcd", 0), ("abcd", "abdc", 1), ("abcd", "bacd", 1),
+             ("abcd", "abxd", 1), ("abcd", "abd", 1), ("abcd", "xabcd", 1), ("ca", "abc", 3), ("abcdef", "badcfe", 3)]
+    df = spark.createDataFrame([(a, b, n) for a, b, n in cases], "a string, b string, n int")
+    assert df.where(edit_distance("a", "b") != F.col("n")).collect() == []
+    assert df.where(edit_distance("b", "a") != F.col("n")).collect() == []
