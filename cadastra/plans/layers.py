@@ -19,7 +19,7 @@ from cadastra.plans import gold, quality, silver
 from cadastra.plans.concurrent import run_together
 from cadastra.sources.layers import LayerStore
 from cadastra.sources.parquet import discard_staged, overwrite_parquet, path_exists, publish_staged, write_partitioned_by
-from cadastra.sources.text import read_raw_text
+from cadastra.sources.text import read_raw_records, read_raw_text
 from cadastra.tables import (
     ACTIVITY_CODES,
     COMPANIES,
@@ -79,6 +79,23 @@ def ingest_bronze(spark: SparkSession, source_folder: str, store: LayerStore,
     return table_row_counts(spark, store, BRONZE, [spec.name for spec in tables])
 
 
+def ingest_whole_records(spark: SparkSession, source_folder: str, store: LayerStore, spec: TableSpec = ESTABLISHMENTS) -> DataFrame:
+    """Load one raw table even if some of its records are damaged.
+
+    Records with the table's number of fields go to its bronze table; the others
+    are kept as the bronze table ``<name>_damaged``, for repair: the first three
+    columns, the number of ``fields`` and the whole ``record``.  Returns the
+    damaged records.  Bronze and damaged records together are all records.
+    """
+    records = read_raw_records(spark, source_folder, spec)
+    whole = _counted_write(spark, records.where(F.col("record").isNull()).drop("record", "fields"), store.path(BRONZE, spec.name))
+    first = [F.col(f"_c{i}").alias(name) for i, name in enumerate(spec.columns[:3])]
+    damaged = f"{spec.name}_damaged"
+    kept = _counted_write(spark, records.where(F.col("record").isNotNull()).select(*first, "fields", "record"), store.path(BRONZE, damaged))
+    log.info("bronze %s: %d whole records, %d damaged ones", spec.name, whole, kept)
+    return store.read(spark, BRONZE, damaged)
+
+
 def table_row_counts(spark: SparkSession, store: LayerStore, layer: str, names: Sequence[str]) -> DataFrame:
     """(table, rows) of written tables of one layer; Parquet answers counts
     from file footers."""
@@ -178,7 +195,7 @@ LAYER_ORDER = (BRONZE, SILVER, GOLD)
 STATE_TABLE = "_state"
 
 
-def _source_version(spark: SparkSession, source_folder: str) -> str:
+def source_version(spark: SparkSession, source_folder: str) -> str:
     """A digest of the source's location and of its files' names, sizes and times."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(source_folder)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -218,7 +235,7 @@ def run_all_layers(spark: SparkSession, source_folder: str, store: LayerStore,
     outputs in place.  ``stop_after`` ends the run after the named layer and
     returns the completed layers as (step, layer) instead of the marts.
     """
-    source = _source_version(spark, source_folder)
+    source = source_version(spark, source_folder)
     done = _read_state(spark, store, source)
     for layer in LAYER_ORDER:
         if layer in done:

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra import jobs
-from cadastra.plans import gold, layers, quality, versions
+from cadastra.plans import gold, layers, layout, quality, versions
 from cadastra.plans.registry import RawTables
 from cadastra.sources.layers import LayerStore
 from cadastra.sources.parquet import overwrite_parquet, write_single_sorted_file
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 STATUS_HISTORY = "establishment_status_history"
 BY_STATE = "establishments_by_state"
+FOR_FILTERS = "establishments_for_filters"
+FILTERS = ("uf", "cod_cnaes", "dt_inicio")
 
 
 def stored_tables(spark: SparkSession) -> LayerStore:
@@ -112,6 +114,14 @@ def write_establishments_by_state(spark: SparkSession, root: str) -> DataFrame:
     return layers.write_establishments_by_state(spark, RawTables(spark, root).valid_establishments(), path)
 
 
+def write_silver_for_many_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver establishments so that a filter on state, activity or opening
+    date alone skips most files; returns what each filter has to read."""
+    path = stored_tables(spark).path(layers.SILVER, FOR_FILTERS)
+    layout.write_for_filters(RawTables(spark, root).valid_establishments(), path, FILTERS)
+    return layout.read_shares(spark, path, FILTERS)
+
+
 def _publish_mart(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write one mart as one sorted file."""
     mart = next(m for m in gold.MARTS if m.name == name)

@@ -67,3 +67,22 @@ def discard_staged(spark: SparkSession, staged: str) -> None:
     """Remove a staged table, which the same run wrote."""
     target = spark._jvm.org.apache.hadoop.fs.Path(staged)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def append_once(df: DataFrame, path: str, label: str) -> None:
+    """Add ``df`` to the table at ``path``, but only once for each ``label``.
+
+    The rows are written beside the table's files, in a folder that readers pass
+    over, and then moved among them.  The folder stays as the record of what has
+    been added, so a repeated call moves what is left of it, if anything.
+    """
+    spark = df.sparkSession
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    staged = paths(f"{path.rstrip('/')}/_added-{label}")
+    files = staged.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(paths(staged, "_SUCCESS")):
+        df.write.mode("overwrite").parquet(staged.toString())
+    for found in files.listStatus(staged):
+        name = found.getPath().getName()
+        if name.startswith("part-") and not files.rename(found.getPath(), paths(path, name)):
+            raise OSError(f"could not move {found.getPath()} into {path}")

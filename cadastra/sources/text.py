@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cadastra.tables import TableSpec
@@ -52,3 +53,21 @@ def read_raw_text(spark: SparkSession, folder: str, spec: TableSpec, *,
     if spec.width is None:
         return reader.option("mode", "FAILFAST").schema(reader.csv(path).schema).csv(path)
     return reader.option("mode", "FAILFAST").schema(raw_text_schema(spec.width)).csv(path)
+
+
+# One field of a record and the separator before it; quotes only count at a field's start.
+_FIELD = r'(?:\A|;)(?:"[^"]*+(?:""[^"]*+)*+"[^;]*+|[^;]*+)'
+
+
+def read_raw_records(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Read one raw table without failing on damaged records.
+
+    Beside the text columns named by position, ``record`` holds the whole text
+    of each record that has another number of ``fields`` than the table, and is
+    NULL for the others.
+    """
+    schema = raw_text_schema(spec.width).add("record", "string")
+    # Fields are only counted if all of them are parsed, whatever columns are asked for.
+    reader = spark.read.options(**RAW_TEXT_OPTIONS).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "record").option("columnPruning", "false")
+    rows = reader.schema(schema).csv(shard_glob(folder, spec.suffix))
+    return rows.withColumn("fields", F.regexp_count("record", F.lit(_FIELD)))
