@@ -14,13 +14,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.batches import free_name
+from cadastra.sources.work import save_work
 
 POSITION_BITS = 60
 BUCKET_BITS = 12
+#: With more sources than this, tables with a row for each are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
+
+
+def _per_source(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table with one row per source, sent to all tasks if it is small enough."""
+    table = spark.createDataFrame(rows, schema)
+    return F.broadcast(table) if len(rows) <= BROADCAST_SOURCES else table
 
 
 def cycle_weights(sources: Sequence[str | None]) -> list[int]:
@@ -59,8 +68,7 @@ def _boundaries(rows: DataFrame, remainders: dict[str | None, Fraction]) -> dict
     for bits in range(BUCKET_BITS, POSITION_BITS + 1, BUCKET_BITS):
         if not at:
             break
-        state = spark.createDataFrame([(s, p, float(w)) for s, (p, w) in at.items()],
-                                      "of string, inside bigint, wanted double")
+        state = _per_source(spark, [(s, p, float(w)) for s, (p, w) in at.items()], "of string, inside bigint, wanted double")
         own = (F.col("source").eqNullSafe(F.col("of"))) & (
             F.shiftright("position", POSITION_BITS - bits + BUCKET_BITS) == F.col("inside"))
         buckets = (rows.join(state, own)
@@ -95,8 +103,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequenc
     existing ones of the same name.
     """
     position = F.shiftright(F.xxhash64(F.col(id_column).cast("string"), F.lit("mix")), 4).bitwiseAND((1 << POSITION_BITS) - 1)
-    rows = docs.select(F.col(source).cast("string").alias("source"), word_count(text).alias("size"),
-                       position.alias("position"))
+    # Words are counted once for all histograms, and once more with the result.
+    rows = save_work(docs.select(F.col(source).cast("string").alias("source"), word_count(text).alias("size"),
+                                 position.alias("position")), "mix-sizes").frame
     sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     names = sorted(sizes, key=lambda s: (s is None, s))
     targets = share_out(sizes, dict(zip(names, weigh(names), strict=True)), max_repeats)
@@ -104,8 +113,8 @@ def mix_sources(docs: DataFrame, weigh: Callable[[Sequence[str | None]], Sequenc
     limits = _boundaries(rows, {s: targets[s] - whole[s] * sizes[s] for s in names})
 
     own = {n: free_name([*docs.columns, "size", "source_size", "target", "copies"], n) for n in ("mix_source", "mix_whole", "mix_limit")}
-    plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], float(targets[s]), whole[s], limits.get(s, 0)) for s in names],
+    plan = _per_source(
+        docs.sparkSession, [(s, sizes[s], float(targets[s]), whole[s], limits.get(s, 0)) for s in names],
         f"{own['mix_source']} string, source_size bigint, target double, {own['mix_whole']} int, {own['mix_limit']} bigint")
     kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "copies")]
     key = free_name([*docs.columns, *own.values()], "mix_key")

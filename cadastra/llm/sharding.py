@@ -11,19 +11,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from hashlib import blake2b
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cadastra.llm.batches import free_name
+from cadastra.sources.work import work_folder
 
-#: Prime, and over 100 times the largest number of shards, so that shares differ by about one percent.
-TABLE_SIZE = 65537
-MAX_SHARDS = TABLE_SIZE // 100
+#: Slots for each shard at least, so that shares differ by about one percent; and in all.
+SLOTS_A_SHARD, LEAST_SLOTS = 100, 65537
 
 
-def lookup_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
+def table_size(shards: int) -> int:
+    """The smallest prime with enough slots for this many shards."""
+    size = max(LEAST_SLOTS, SLOTS_A_SHARD * shards) | 1
+    while any(size % d == 0 for d in range(3, isqrt(size) + 1, 2)):
+        size += 2
+    return size
+
+
+def lookup_table(shards: Sequence[str], size: int | None = None) -> list[int]:
     """The index of the shard that holds each slot.  ``size`` must be prime."""
+    size = size or table_size(len(shards))
     if len(set(shards)) != len(shards) or not 0 < len(shards) <= size:
         raise ValueError("shards must be distinct names, at least one and at most one per slot")
     seeds = [blake2b(s.encode(), digest_size=16).digest() for s in shards]
@@ -44,19 +55,18 @@ def assign_shards(rows: DataFrame, shards: Sequence[str], keys: Sequence[str] =
     """Add the column ``shard``: the name of the shard that each row goes to.
 
     Rows with equal keys go to the same shard, nulls included; with a key that
-    repeats often, add further columns to ``keys``.  The broadcast table has
-    ``TABLE_SIZE`` rows whatever the data's size.  An existing column ``shard``
-    is replaced.
+    repeats often, add further columns to ``keys``.  The size of the broadcast
+    table depends on the number of shards alone: see ``table_size``.  An existing
+    column ``shard`` is replaced.
     """
-    if len(shards) > MAX_SHARDS:
-        raise ValueError(f"at most {MAX_SHARDS} shards")
     slot, own = free_name([*rows.columns, "shard"], "slot"), free_name([*rows.columns, "shard"], "own_slot")
+    slots = lookup_table(shards)
     table = rows.sparkSession.createDataFrame(
-        [(i, shards[k]) for i, k in enumerate(lookup_table(shards))], f"{own} int, shard string")
+        [(i, shards[k]) for i, k in enumerate(slots)], f"{own} int, shard string")
     kept = [c for c in rows.columns if c.lower() != "shard"]
     # Casting to text makes null differ from a missing column and keeps placement equal across integer types.
     placed = rows.select(*[rows[f"`{c}`"] for c in kept], F.pmod(F.xxhash64(
-        *[F.coalesce(F.col(k).cast("string"), F.lit("\0")) for k in keys]), F.lit(TABLE_SIZE)).cast("int").alias(slot))
+        *[F.coalesce(F.col(k).cast("string"), F.lit("\0")) for k in keys]), F.lit(len(slots))).cast("int").alias(slot))
     return placed.join(F.broadcast(table), F.col(slot) == F.col(own)).select(*kept, "shard")
 
 
@@ -66,5 +76,9 @@ def write_shards(rows: DataFrame, path: str, shards: Sequence[str], keys: Sequen
 
 
 def shard_documents(docs: DataFrame, shards: int = 256) -> DataFrame:
-    """The shard of every document: ``doc_id``, ``shard``."""
-    return assign_shards(docs.select("doc_id"), [f"shard-{i:05d}" for i in range(shards)])
+    """Write the documents to shards under the session's checkpoint folder, and
+    return ``doc_id`` and ``shard`` of every document as found there."""
+    path = work_folder(docs.sparkSession, "shards")
+    write_shards(docs, path, [f"shard-{i:05d}" for i in range(shards)])
+    schema = StructType([docs.schema["doc_id"], StructField("shard", StringType())])
+    return docs.sparkSession.read.schema(schema).parquet(path)
