@@ -264,6 +264,23 @@ def test_wrapped_notices_are_found(spark):
     assert len(found) == 5
 
 
+def test_narrowly_wrapped_and_unknown_notices_are_found(spark):
+    prose = [(i, f"On day {i} we walked to the old mill.\nIt rained, and the {i} birds were quiet.") for i in range(300)]
+    narrow = ("// Permission is\n// hereby granted,\n// free of charge,\n// to any person\n// obtaining a copy\n// of this software\n"
+              "// and associated\n// documentation\n// files, to deal\n// in the Software.")
+    listed = "License: released under the MIT License\nFonts: licensed under CC BY-SA 4.0"
+    # Made-up uses of licences outside the families; the last two are none that the model was taught.
+    unknown = ["Licensed under the EUPL 1.2.", "This program and the accompanying materials are made\navailable under the terms of the\nEclipse Public License 2.0.",
+               "Permission to use, copy, modify, and/or distribute this software\nfor any purpose with or without fee is hereby granted.",
+               "Licensed under the CeCILL licence 2.1.", "This code is released under the Microsoft Public License."]
+    many = "\n".join("Released under the MIT License." for _ in range(1000))
+    rows = [(1000, "We ate.\n" + narrow), (1001, listed), (1002, many), *((2000 + i, t) for i, t in enumerate(unknown))]
+    rows = licences.scan_licences(spark.createDataFrame(prose + rows, "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["position"], r["paragraph"].count("\n") + 1, r["family"]) for r in rows if r["doc_id"] < 2000}
+    assert found == {(1000, 1, 9, "MIT"), (1001, 0, 1, "MIT"), (1001, 1, 1, "CC-BY-SA"), *((1002, i, 1, "MIT") for i in range(1000))}
+    assert {(r["doc_id"], r["family"]) for r in rows if r["doc_id"] >= 2000} == {(2000 + i, "unknown") for i in range(len(unknown))}
+
+
 def test_search_block_finds_the_best_among_clusters_and_spread_points():
     rng = np.random.default_rng(5)
     centres = rng.integers(-900, 900, (6, 8))
