@@ -6,6 +6,8 @@ the next one starts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ from cadastra.sources.work import save_work
 #: Texts less like every learned language than this are in none of them.
 #: Texts in a learned language score above 0.35, short ones included.
 MIN_LANGUAGE_SCORE = 0.2
+#: The columns that stages read.
+READ = ("doc_id", "text", "lang", "source")
+
+
+def _keep_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` returns, with the columns of ``docs`` as they
+    were, also where ``choose`` adds columns of the same names."""
+    aside = {c: c if c in READ else f"own_{c}" for c in docs.columns}
+    return choose(docs.withColumnsRenamed(aside)).select(*[F.col(f"`{name}`").alias(c) for c, name in aside.items()])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,14 +42,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs.where(~held_out()))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, profiles)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return _keep_columns(docs, lambda rows: identify_language(rows, profiles).where(known))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base check or a quality rule."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    return _keep_columns(docs, lambda rows: apply_quality_rules(rows).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +58,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources have their target shares."""
-    mixed = mix_sources(docs).where(F.col("copies") > 0)
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    each_copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return _keep_columns(docs, lambda rows: mix_sources(rows).where(F.col("copies") > 0).withColumn("copies", each_copy))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
