@@ -2,7 +2,9 @@
 
 The merge state is the validated raw text of each establishment's winning
 row, with the source it came from (base or update), stored in hash buckets
-of the key.  Each micro-batch rewrites only the buckets its keys fall in.
+of the key.  Each micro-batch rewrites only the buckets its keys fall in, from
+a complete copy stored beside them, so a merge that stops halfway is finished
+by the next one.
 Winning is a maximum under a total order (latest status date, then update
 over base, then the smallest remaining raw columns), so merging is
 associative and idempotent: arrival order and batch boundaries do not
@@ -64,6 +66,17 @@ def state_buckets(spark: SparkSession, state_path: str) -> int:
     return int(spark.read.parquet(_meta_path(state_path)).first()["buckets"])
 
 
+def _publish_pending(spark: SparkSession, state_path: str) -> None:
+    """Replace buckets with their merged rows if a merge has stored these in
+    full and has not been seen to replace all of them."""
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    pending = paths(f"{state_path.rstrip('/')}/_pending")
+    files = pending.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(paths(pending, "_SUCCESS")) and not files.exists(paths(pending, "_PUBLISHED")):
+        _write_buckets(spark.read.parquet(pending.toString()), state_path)
+        files.createNewFile(paths(pending, "_PUBLISHED"))
+
+
 def initialise_state(base_validated: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Start the merge state from the latest version of each base row.
 
@@ -83,10 +96,13 @@ def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     """Merge one batch of raw update rows into the state.
 
     Only the buckets holding the batch's keys are read and rewritten; the
-    bucket list is at most ``buckets`` integers.  The merged rows are
-    checkpointed before their buckets are replaced, so the write never reads
-    the files it overwrites.  ``buckets`` defaults to the state's own count.
+    bucket list is at most ``buckets`` integers.  The merged rows are stored
+    in the state's ``_pending`` folder before their buckets are replaced, and
+    stay there until the next merge: if the job stops while it replaces
+    buckets, the next merge first replaces them all.  ``buckets`` defaults to
+    the state's own count.
     """
+    _publish_pending(spark, state_path)
     buckets = buckets or state_buckets(spark, state_path)
     rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
             .withColumn(BUCKET, _bucket(buckets)))
@@ -94,8 +110,8 @@ def merge_batch(spark: SparkSession, raw_updates: DataFrame, state_path: str,
     if not touched:
         return
     current = spark.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
-    merged = _winners(current.unionByName(rows)).checkpoint()
-    _write_buckets(merged, state_path)
+    _winners(current.unionByName(rows)).write.mode("overwrite").parquet(f"{state_path.rstrip('/')}/_pending")
+    _publish_pending(spark, state_path)
 
 
 def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str) -> dict:
@@ -106,6 +122,7 @@ def upsert_extract(spark: SparkSession, raw_updates: DataFrame, state_path: str)
     same extract then replaces nothing and ignores every row, and leaves the
     table as it was.
     """
+    _publish_pending(spark, state_path)
     buckets = state_buckets(spark, state_path)
     rows = (validate_establishments(raw_updates).withColumn(SOURCE, F.lit(UPDATE))
             .withColumn(BUCKET, _bucket(buckets)).withColumn("__incoming", F.lit(True)))

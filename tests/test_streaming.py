@@ -5,10 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadastra.plans import gold, silver, versions
 from cadastra.plans.registry import RawTables
+from cadastra.streaming import upsert
 from cadastra.streaming.counts import start_count_by_state
 from cadastra.streaming.ingest import start_incremental_ingest
 from cadastra.streaming.upsert import initialise_state, merge_batch, read_state, start_streaming_upsert
@@ -82,6 +84,28 @@ def test_streaming_upsert_matches_batch_merge(spark, sf001, scratch_dir):
     assert _same(read_state(spark, state), expected)
 
 
+def test_merge_that_stops_halfway_is_finished_by_the_next(spark, sf001, scratch_dir, monkeypatch):
+    t = RawTables(spark, sf001)
+    base, upd = t.validated_establishments(), t.updates()
+    state = os.path.join(scratch_dir, "state")
+    initialise_state(base, state, buckets=4)
+    write = upsert._write_buckets
+
+    def stop_halfway(rows, path):
+        # Buckets left with a part of their rows, as after a lost write.
+        write(rows.where(F.pmod(F.xxhash64("cnpj"), F.lit(3)) == 0), path)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "_write_buckets", stop_halfway)
+        with pytest.raises(OSError):
+            merge_batch(spark, upd, state)
+    expected = versions.merge_updates(base, t.validated_updates())
+    assert not _same(read_state(spark, state), expected)
+    merge_batch(spark, upd, state)
+    assert _same(read_state(spark, state), expected)
+
+
 def test_batch_upsert_counts_and_rerun_is_a_no_op(spark, sf001, scratch_dir):
     from cadastra.streaming.upsert import upsert_extract
     t = RawTables(spark, sf001)
