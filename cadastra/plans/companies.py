@@ -177,13 +177,15 @@ def near_equal_company_names(companies: DataFrame, edits: int = 1, min_length: i
     only meet where a form with deletions agrees.  Few names can share such a
     form, as they differ by the characters put back into it: no more than the
     places times the alphabet for one edit.  No common word or beginning brings
-    many names together.
+    many names together.  There are as many forms of a name as it has characters
+    or more, which the size of the companies doesn't tell, so the forms are
+    joined by shuffling them, never by collecting one side of them.
     """
     named = companies.where(F.col("cnpj").isNotNull()).select(normalised_company_name("razao_social").alias("name"), "cnpj")
     names = named.where(F.length("name") >= min_length).groupBy("name").agg(F.count_distinct("cnpj").alias("companies"))
     forms = names.select("name", "companies", F.explode(_with_deletions("name", edits)).alias("form"))
     a, b = (forms.select("form", F.col("name").alias(f"name_{x}"), F.col("companies").alias(f"companies_{x}")) for x in "ab")
-    met = a.join(b, "form").where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "companies_a", "companies_b").distinct()
+    met = a.hint("merge").join(b.hint("merge"), "form").where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "companies_a", "companies_b").distinct()
     # A swap of neighbours counts as two changes in the built-in distance.
     simple = F.levenshtein("name_a", "name_b", 2 * edits)
     close = F.when(simple < 0, False).when(simple <= edits, True).otherwise(edit_distance("name_a", "name_b") <= edits)

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from cadastra import jobs
+from cadastra.plans import companies
 from plan_text import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -52,3 +53,10 @@ def test_join_to_silver_company_keeps_partial_aggregation(spark, sf001):
     text = plan_text(jobs.establishments_without_company(spark, sf001))
     assert "LeftAnti" in text
     assert "partial_count" in text
+
+
+def test_forms_of_company_names_are_never_collected(spark):
+    rows = [(f"{i:08d}", f"PADARIA DO MOINHO {chr(65 + i)}") for i in range(3)]
+    pairs = companies.near_equal_company_names(spark.createDataFrame(rows, "cnpj string, razao_social string"))
+    assert pairs.count() == 3
+    assert "Broadcast" not in plan_text(pairs)
