@@ -106,6 +106,25 @@ def test_merge_that_stops_halfway_is_finished_by_the_next(spark, sf001, scratch_
     assert _same(read_state(spark, state), expected)
 
 
+def test_small_batches_leave_the_buckets_alone(spark, sf001, scratch_dir):
+    t = RawTables(spark, sf001)
+    base, upd = t.validated_establishments(), t.updates()
+    state = os.path.join(scratch_dir, "state")
+    initialise_state(base, state, buckets=4)
+    files = set(glob.glob(os.path.join(state, "bucket=*", "*.parquet")))
+    small = upd.where(F.pmod(F.xxhash64("cnpj"), F.lit(3)) == 0)
+    stream_from, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "ckpt"))
+    small.write.parquet(stream_from)
+    start_streaming_upsert(spark, spark.readStream.schema(upd.schema).parquet(stream_from), state, ckpt).awaitTermination()
+    expected = versions.merge_updates(base, silver.validate_establishments(small))
+    assert set(glob.glob(os.path.join(state, "bucket=*", "*.parquet"))) == files
+    assert _same(read_state(spark, state), expected)
+    # Merging the changes later gives the same table, once and for all.
+    upsert.merge_changes(spark, state)
+    assert set(glob.glob(os.path.join(state, "bucket=*", "*.parquet"))) != files
+    assert _same(read_state(spark, state), expected)
+
+
 def test_batch_upsert_counts_and_rerun_is_a_no_op(spark, sf001, scratch_dir):
     from cadastra.streaming.upsert import upsert_extract
     t = RawTables(spark, sf001)
