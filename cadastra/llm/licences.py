@@ -106,8 +106,9 @@ MATCH = 0.8
 LONGEST = max(len(re.findall("[A-Za-z0-9]+", n)) for own in NOTICES.values() for n in own)
 #: Ends the line number that each line carries while its text is cut.
 MARK = "\x01"
-#: Documents whose paragraphs teach the model what ordinary text looks like, about.
-SAMPLE_DOCS = 2000
+#: The most that all ordinary passages weigh together in training, where a notice weighs 20:
+#: the model must not doubt notices the more, the larger a corpus is.
+ORDINARY_WEIGHT = 30_000
 
 
 def _literal_rows(spark: SparkSession, rows: list[tuple[str, str]], *names: str) -> DataFrame:
@@ -208,13 +209,30 @@ def split_passages(docs: DataFrame, text: str = "text") -> DataFrame:
             .select(*kept, number.alias("position"), "block", F.regexp_replace("paragraph", rf"(?m)^\d+{MARK}", "").alias("paragraph")))
 
 
-def train(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", sample_docs: int = SAMPLE_DOCS) -> LicenceModel:
-    """Fit the classifier on the notices and on the paragraphs of about
-    ``sample_docs`` documents, chosen by a hash of the id.
+def ordinary_passages(docs: DataFrame, vocabulary: list[str], text: str = "text") -> DataFrame:
+    """The passages of all documents that are scored though they are no notices,
+    as the model sees them: their distinct ``terms`` in the vocabulary, the
+    number ``n`` of passages with these, and whether they are ``held`` back
+    from training, as a quarter of the passages is.
 
-    Sampled lines are left out if they, or lines joined to them without a blank
-    one between, may be notices.  A quarter of the
-    others is held back to set the threshold, which all but one in a thousand
+    Passages are left out if they, or lines joined to them without a blank one
+    between, may be notices.
+    """
+    told = docs.select(F.col(text).alias("text")).where(speaks_of_rights(F.col("text")))
+    blocks = told.select(F.explode(F.split("text", r"\n[^\p{L}\p{N}\n]*\n")).alias("text"))
+    blocks = blocks.where(~F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ").rlike(MAY_LICENSE))
+    known = F.array_sort(F.array_intersect("terms", F.split(F.lit("|".join(vocabulary)), "[|]")))
+    held = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
+    return _with_terms(split_passages(blocks).select("paragraph")).groupBy(known.alias("terms"), held.alias("held")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def train(docs: DataFrame, *, text: str = "text") -> LicenceModel:
+    """Fit the classifier on the notices and on the ordinary passages of all
+    documents.
+
+    Passages with the same terms are one weighted example.  A quarter of the
+    passages is held back to set the threshold, which all but one in a thousand
     of them stay under.
     """
     spark = docs.sparkSession
@@ -229,28 +247,21 @@ def train(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", sam
         F.array_join(F.expr("slice(w, 1, size(w) - cut)"), " "))).alias("paragraph")).distinct()
     ordinary = _literal_rows(spark, [(NONE, t) for t in ORDINARY], "family", "paragraph")
 
-    every = max(1, docs.count() // sample_docs)
-    chosen = docs.where(F.pmod(F.xxhash64(id_column), F.lit(every)) == 0).select(F.col(text).alias("text"))
-    blocks = chosen.select(F.explode(F.split("text", r"\n[^\p{L}\p{N}\n]*\n")).alias("text"))
-    blocks = blocks.where(~F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ").rlike(MAY_LICENSE))
-    # Single lines and whole blocks, as both are scored later.
-    sample = _with_terms(split_paragraphs(blocks).select("paragraph").unionByName(
-        blocks.where(F.col("text").rlike(r"[A-Za-z][^\n]*\n")).select(F.col("text").alias("paragraph"))))
-    sample = save_work(sample, "licence-negatives").frame
-    held = F.pmod(F.xxhash64("paragraph"), F.lit(4)) == 0
+    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=1 << 16).fit(_with_terms(notices))
+    passages = save_work(ordinary_passages(docs, terms.vocabulary, text), "licence-ordinary").frame
+    taught_passages = passages.where(~F.col("held")).agg(F.sum("n")).first()[0] or 0
+    each = min(1.0, ORDINARY_WEIGHT / max(taught_passages, 1))
     label = F.coalesce(F.array_position(F.array(*map(F.lit, [*FAMILIES, UNKNOWN])), F.col("family")), F.lit(0)).cast("double")
     taught = _with_terms(shorter.unionByName(ordinary)).select("terms", label.alias("label"), F.lit(20.0).alias("weight"))
-    negatives = sample.where(~held).select("terms", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
-
-    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=1 << 16).fit(_with_terms(notices))
-    # The sample is bounded, so a few partitions hold it and each of the optimiser's steps is a short job.
-    examples = save_work(terms.transform(taught.unionByName(negatives)).select("features", "label", "weight").coalesce(4),
-                         "licence-examples").frame.coalesce(4)
+    negatives = passages.where(~F.col("held")).select("terms", F.lit(0.0).alias("label"), (F.col("n") * each).alias("weight"))
+    examples = save_work(terms.transform(taught.unionByName(negatives)).select("features", "label", "weight"), "licence-examples").frame
     classifier = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, elasticNetParam=1.0,
                                     maxIter=40).fit(examples)
     model = LicenceModel(terms, classifier, 0.5)
-    reached = model.score(sample.where(held)).agg(F.percentile_approx(1 - F.col("p")[0], 0.999, 10_000)).first()[0]
-    return LicenceModel(terms, classifier, max(0.5, reached or 0.0))
+    # Counted by rounded probability, so that few numbers are left to order.
+    reached = model.score(passages.where("held")).groupBy(F.round(1 - F.col("p")[0], 4).alias("notice")).agg(F.sum("n").alias("n"))
+    limit = reached.agg(F.percentile("notice", 0.999, F.col("n"))).first()[0]
+    return LicenceModel(terms, classifier, max(0.5, limit or 0.0))
 
 
 def _pairs(lines: Column) -> Column:

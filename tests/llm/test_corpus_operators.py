@@ -237,6 +237,13 @@ def test_licence_notices_are_found(spark):
     assert found == {(1000, 1, "Apache"), (1001, 0, "MIT")}
 
 
+def test_ordinary_text_of_every_document_is_learned(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('They gave permission at the mill ', id, '.') AS text")
+    passages = licences.ordinary_passages(docs, ["permission", "the"]).collect()
+    assert sum(r["n"] for r in passages) == 5000
+    assert {tuple(r["terms"]) for r in passages} == {("permission", "the")} and len(passages) == 2
+
+
 def test_reserved_rights_are_found_in_other_wordings(spark):
     prose = [(i, f"On day {i} we walked to the old mill.\nIt rained, and the {i} birds were quiet.") for i in range(300)]
     # Made-up notices, repeated as in a real corpus so that the sampled ordinary text could hold them.
