@@ -26,7 +26,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from cadastra.llm.batches import with_text_columns
 
 #: Entries a worker keeps for words it has met; beyond it, it forgets those it met longest ago.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+#: Pairs of neighbouring tokens that a worker remembers before it starts anew.
+CACHED_PAIRS = 250_000
 #: Texts whose characters keep their case pair, composition and class in every
 #: Unicode version: ASCII but for most control characters, and Latin letters and signs to U+017E.
 PLAIN = re.compile(r"[\t-\r -~\xa0-\xff\u0100-\u012f\u0131\u0134-\u0148\u014a-\u017e\u2010-\u2027]*")
@@ -119,7 +121,7 @@ class TrieEncoder:
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of each distinct word, given in byte symbols."""
         vocab, stable, longest = self.vocab, self.stable, self.longest
-        if len(stable) > 1_000_000:
+        if len(stable) > CACHED_PAIRS:
             stable.clear()
         found: dict[str, list[int]] = {}
         path, last = "", [""]  # last[i]: last token of the encoding of path[:i]
