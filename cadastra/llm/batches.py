@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
 SLICE_BYTES = 4 << 20
+#: Less for work whose arrays take many times the room of its texts, and which gains nothing from longer runs.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def free_name(taken: Sequence[str], name: str) -> str:
@@ -20,15 +22,15 @@ def free_name(taken: Sequence[str], name: str) -> str:
     return name
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``SLICE_BYTES``
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts hold about ``most`` bytes
     together; a longer text makes a run of its own."""
     texts = batch.column(column)
     sizes = np.nan_to_num(texts.cast(pa.large_binary()).to_pandas().str.len().to_numpy(dtype=float)) \
-        if texts.nbytes > SLICE_BYTES else np.zeros(0)
+        if texts.nbytes > most else np.zeros(0)
     start, held = 0, 0
     for i, size in enumerate(sizes):
-        if held and held + size > SLICE_BYTES:
+        if held and held + size > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size
@@ -55,7 +57,7 @@ def with_text_columns(docs: DataFrame, schema: StructType, make: Callable[[pa.Ar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, SMALL_SLICE_BYTES):
                 made = [a if isinstance(a, pa.Array) else pa.array(a) for a in make(part.column(source))]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + made, names=names)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cadastra.llm.batches import slices, with_text_columns
+from cadastra.llm.batches import SMALL_SLICE_BYTES, slices, with_text_columns
 
 #: What a text without letters, or one seen before any language was learned, is given.
 UNDETERMINED = "und"
@@ -85,7 +85,7 @@ def learn_profiles(docs: DataFrame, *, id_column: str = "doc_id", text: str = "t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 by_lang: dict[str, list[np.ndarray]] = {}
                 for name, value in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
                     by_lang.setdefault(name, []).append(ngrams(value))
